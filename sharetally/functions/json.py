@@ -2,8 +2,9 @@
 
 A body is parsed once with ``try_parse_json`` into a Variant; every field
 is then read from the binary form by path.  ``try_parse_json`` accepts text
-after the first value, so :func:`parse_single_value` adds a structural check
-that the text holds exactly one JSON value with only white space around it.
+after the first value, so :func:`parse_single_value` parses the body inside
+a marked array to check that it holds exactly one JSON value with only
+white space around it.
 A repeated key keeps its last value, which needs the session setting
 ``spark.sql.variant.allowDuplicateKeys`` (see :mod:`sharetally.session`).
 """
@@ -70,24 +71,42 @@ def is_single_value_text(text: Column) -> Column:
     return _single_value_checks(text, F.regexp_replace(text, _STRING_OR_SPACE, "$1"))
 
 
+# Marker appended to a body for the one-value test; a body that contains it
+# takes the structural test instead.  It holds no comma and no quote.
+_END_MARK = "sharetally:end-of-body"
+
+
+def _wrapped(text: Column) -> Column:
+    """``text`` parsed as the array ``[text, "<mark>"]``."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _END_MARK + '"]')))
+
+
+def _wrapped_is_one_value(w: Column) -> Column:
+    return (F.variant_get(w, "$[1]", "string") == _END_MARK) & F.variant_get(w, "$[2]", "variant").isNull()
+
+
 def parse_single_value(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON value (white space
     around it allowed), else SQL NULL.  The literal ``null`` gives a Variant
-    null, which is not SQL NULL."""
+    null, which is not SQL NULL.
+
+    ``text`` is parsed as the array ``[text, "<mark>"]``: the parse stops at
+    the array's closing bracket, and the array has exactly the two elements
+    ``value, "<mark>"`` only when ``text`` is one value with nothing after
+    it (a string literal cannot end inside the mark, which holds no comma or
+    quote).  One parse, linear in the text.
+    """
+    w = _wrapped(text)
+    fast = F.when(_wrapped_is_one_value(w), F.variant_get(w, "$[0]", "variant"))
     v = F.try_parse_json(text)
-    return F.when(v.isNotNull() & is_single_value_text(text), v)
+    slow = F.when(v.isNotNull() & is_single_value_text(text), v)
+    return F.when(text.contains(_END_MARK), slow).otherwise(fast)
 
 
 def with_parsed(df: DataFrame, text: str, out: str = "v") -> DataFrame:
     """``df`` plus column ``out``: :func:`parse_single_value` of column
-    ``text``.  The parse and the compacted text are computed once each, as
-    their own projections, and shared by the checks."""
-    step = df.withColumn("_v", F.try_parse_json(F.col(text))) \
-        .withColumn("_c", F.when(F.col("_v").isNotNull(),
-                                 F.regexp_replace(F.col(text), _STRING_OR_SPACE, "$1")))
-    checked = step.withColumn(
-        out, F.when(F.col("_v").isNotNull() & _single_value_checks(F.col(text), F.col("_c")), F.col("_v")))
-    return checked.drop("_v", "_c")
+    ``text``."""
+    return df.withColumn(out, parse_single_value(F.col(text)))
 
 
 def field(v: Column, path: str) -> Column:

@@ -80,7 +80,7 @@ def service_metric_rows(records: DataFrame, *kinds: str, dedupe: bool = True,
         "seq", *carry, url.alias("url"), _service(F.col("kind")).alias("service"),
         F.inline(_pairs(F.col("v"), F.col("kind"))),
     ).withColumn("hier_part", hier_part(F.col("url"))).select(*METRIC_COLUMNS, *carry)
-    return rows.dropDuplicates(["seq", "metric"]) if dedupe else rows
+    return rows.distinct() if dedupe else rows
 
 
 def twitter_metrics(responses: DataFrame) -> DataFrame:
