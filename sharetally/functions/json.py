@@ -103,10 +103,20 @@ def parse_single_value(text: Column) -> Column:
     return F.when(text.contains(_END_MARK), slow).otherwise(fast)
 
 
+def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """``df`` plus column ``name`` holding ``expr``, evaluated once per row.
+
+    The value comes out of a one-element generator.  A later filter on it
+    stays above the generator, so the optimizer neither pushes it down to
+    the scan nor copies ``expr`` (and the JSON parse it reads) into it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def with_parsed(df: DataFrame, text: str, out: str = "v") -> DataFrame:
     """``df`` plus column ``out``: :func:`parse_single_value` of column
-    ``text``."""
-    return df.withColumn(out, parse_single_value(F.col(text)))
+    ``text``, parsed once per row whatever later filters read it."""
+    return computed_once(df, out, parse_single_value(F.col(text)))
 
 
 def field(v: Column, path: str) -> Column:

@@ -86,16 +86,6 @@ def reject_reason(v: Column, kind: Column) -> Column:
                   F.when(bad_metric, "a page-view metric value is not integer text")))
 
 
-def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """``df`` plus column ``name`` holding ``expr``, evaluated once per row.
-
-    The value comes out of a one-element generator.  A later filter on it
-    stays above the generator, so the optimizer neither pushes it down to
-    the scan nor copies ``expr`` (and the JSON parse it reads) into it.
-    """
-    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
-
-
 def classify(records: DataFrame, body: str = "body") -> DataFrame:
     """Add ``v`` (the parsed body), ``kind``, ``status`` and ``reason``.
 
@@ -108,10 +98,10 @@ def classify(records: DataFrame, body: str = "body") -> DataFrame:
     if "status" in records.columns:
         return records
     parsed = J.with_parsed(records, body, "v")
-    routed = computed_once(parsed, "kind", kind_of(F.col("v"), F.col(body)))
+    routed = J.computed_once(parsed, "kind", kind_of(F.col("v"), F.col(body)))
     reason = (F.when(F.col("v").isNull(), F.lit("not exactly one JSON value"))
               .when(F.col("kind").isNotNull(), reject_reason(F.col("v"), F.col("kind"))))
-    checked = computed_once(routed, "reason", reason)
+    checked = J.computed_once(routed, "reason", reason)
     status = (F.when(F.col("reason").isNotNull(), F.lit(REJECTED))
               .when(F.col("kind").isNull(), F.lit(DROPPED))
               .otherwise(F.lit(OK)))
