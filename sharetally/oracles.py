@@ -58,8 +58,35 @@ SELECT url, CAST(COUNT(*) AS BIGINT) AS lines, list_sort(list(line_no)) AS line_
 FROM articles WHERE url IS NOT NULL GROUP BY url HAVING COUNT(*) >= 2
 """
 
+LATEST_RESPONSES_SQL = """
+SELECT object_key, service, url, fetched_at, seq, body FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY object_key ORDER BY fetched_at DESC, seq DESC) AS pick
+  FROM responses
+) WHERE pick = 1
+"""
+
+STALE_LATEST_RESPONSES_SQL = """
+WITH latest AS (""" + LATEST_RESPONSES_SQL + """)
+SELECT object_key, service, url, fetched_at,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2024-12-01 00:00:00+00') - epoch_us(fetched_at)) / 3600000000.0) AS BIGINT)
+         AS age_hours
+FROM latest
+WHERE fetched_at < TIMESTAMPTZ '2024-11-29 00:00:00+00'
+"""
+
+DEDUPE_TASK_MESSAGES_SQL = """
+SELECT message_id, any_value(publish_time) AS publish_time, any_value(data) AS data,
+       CAST(min(delivery_attempt) AS INTEGER) AS first_attempt
+FROM task_messages GROUP BY message_id
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "trailing_pageviews": TRAILING_PAGEVIEWS_SQL,
     "cap_report_rows": CAP_REPORT_ROWS_SQL,
     "pageview_daily_counts": PAGEVIEW_DAILY_COUNTS_SQL,
+    "find_stale_objects": FIND_STALE_OBJECTS_SQL,
+    "land_latest_responses": LATEST_RESPONSES_SQL,
+    "stream_latest_responses": LATEST_RESPONSES_SQL,
+    "stale_latest_responses": STALE_LATEST_RESPONSES_SQL,
+    "dedupe_task_messages": DEDUPE_TASK_MESSAGES_SQL,
 }
