@@ -22,11 +22,14 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stores and job outputs.
 
     Taken from ``spark.checkpoint.dir`` as the cluster sets it.  Only when
-    that is unset (a local session, as in tests) a fresh local folder is
-    made and registered as the checkpoint folder.
+    that is unset on a local session (as in tests) a fresh local folder is
+    made and registered as the checkpoint folder; a cluster session without
+    the setting is an error, since executors share no local folder.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="sharetally-")
         spark.conf.set(CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
