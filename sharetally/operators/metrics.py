@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sharetally.functions import json as J
 from sharetally.functions.numbers import decimal_text_to_long
-from sharetally.functions.urls import hier_part, host_of
+from sharetally.functions.urls import hier_part, host_of, path_hier_part
 from sharetally.operators import pageviews, routing
 from sharetally.schemas import COUNTERS
 
@@ -112,12 +112,54 @@ def star_metrics(responses: DataFrame) -> DataFrame:
     return service_metric_rows(responses, "hatenastar")
 
 
+_ELEMENT = "struct<metric:string,value:bigint,path:string,ordinal:bigint>"
+
+
+def _pageview_elements(v: Column) -> Column:
+    """The rows of the first report of each range of an analytics body as
+    elements ``(range, views, path, ordinal)``."""
+    parts = []
+    for rng in routing.PAGEVIEW_RANGES:
+        rows = routing.report_rows(v, rng)
+        parts.append(F.coalesce(F.transform(rows, lambda row, i: F.struct(
+            F.lit(rng).alias("metric"), pageviews.report_views(row).alias("value"),
+            pageviews.report_path(row).alias("path"), i.cast("bigint").alias("ordinal"))),
+            F.array().cast(f"array<{_ELEMENT}>")))
+    return F.flatten(F.array(*parts))
+
+
+def _elements(v: Column, kind: Column) -> Column:
+    pairs = F.transform(_pairs(v, kind), lambda p: F.struct(
+        p["metric"].alias("metric"), p["value"].alias("value"),
+        F.lit(None).cast("string").alias("path"), F.lit(None).cast("bigint").alias("ordinal")))
+    return F.when(kind == "analytics", _pageview_elements(v)).otherwise(pairs)
+
+
 def metric_rows(responses: DataFrame, domain: str, dedupe: bool = True,
                 carry: tuple[str, ...] = ()) -> DataFrame:
     """The long metric table: bag union of all per-service metric rows and
-    the page-view rows of ``domain``.  Nothing is merged across records."""
-    return service_metric_rows(responses, dedupe=dedupe, carry=carry).unionByName(
-        pageviews.pageviews_by_path(pageviews.flatten_pageview_report(responses, carry), domain, carry))
+    the page-view rows of ``domain``.  Nothing is merged across records.
+
+    One pass over the bodies: every usable record, whatever its kind,
+    yields its elements from one generator (metric pairs, or one element
+    per page-view report row).  Elements are made distinct, which drops
+    replayed records, and summed per record, range and article key, which
+    totals page views within a report; a per-service element is alone in
+    its group.  The shuffle carries only these small rows, clustered by
+    ``seq`` so both steps share it.  ``dedupe`` is kept for callers; a
+    replayed record always counts once.
+    """
+    ok = routing.usable(responses)
+    kind = F.col("kind")
+    elems = ok.select("seq", *carry, _url(F.col("v"), kind).alias("url"), _service(kind).alias("service"),
+                      F.inline(_elements(F.col("v"), kind)))
+    key = F.when(F.col("service") == "analytics", path_hier_part(domain, F.col("path"))) \
+        .otherwise(hier_part(F.col("url")))
+    keyed = elems.select("seq", *carry, "url", key.alias("hier_part"), "service", "metric", "value", "ordinal")
+    summed = (keyed.repartition("seq").distinct()
+              .groupBy("seq", *carry, "url", "hier_part", "service", "metric")
+              .agg(F.sum("value").cast("bigint").alias("value")))
+    return summed.select(*METRIC_COLUMNS, *carry)
 
 
 def summary_from_metric_rows(rows: DataFrame) -> DataFrame:

@@ -24,6 +24,16 @@ from sharetally.operators.ranking import top_k_per_group
 SINCE = "2013-03-01"
 
 
+def report_path(row: Column) -> Column:
+    """Path of one page-view report row."""
+    return F.variant_get(row, "$.dimensions[0]", "string")
+
+
+def report_views(row: Column) -> Column:
+    """Views of one page-view report row, from its integer text."""
+    return F.trim(F.variant_get(row, "$.metrics[0].values[0]", "string")).try_cast("bigint")
+
+
 def flatten_pageview_report(responses: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of the first report of each range of every usable
     analytics body: ``seq, range, ordinal, path, views``.  A replayed record
@@ -35,9 +45,8 @@ def flatten_pageview_report(responses: DataFrame, carry: tuple[str, ...] = ()) -
     rows = per_range.select("seq", *carry, "range", F.posexplode("rows").alias("ordinal", "row"))
     return (rows.select(
                 "seq", *carry, "range", F.col("ordinal").cast("bigint").alias("ordinal"),
-                F.variant_get("row", "$.dimensions[0]", "string").alias("path"),
-                F.trim(F.variant_get("row", "$.metrics[0].values[0]", "string"))
-                .try_cast("bigint").alias("views"))
+                report_path(F.col("row")).alias("path"),
+                report_views(F.col("row")).alias("views"))
             .dropDuplicates(["seq", "range", "ordinal"]))
 
 
