@@ -1,6 +1,7 @@
 """Reports over the bookmark and star tables of the store, checked against
 a plain Python reading of the latest body per stored object (sf0.01)."""
 
+import datetime as dt
 import json
 
 import pytest
@@ -78,3 +79,29 @@ def test_star_givers(spark, sf_small, store_bodies):
     want = sorted((n, c, len(a)) for n, (c, a) in per_name.items())
     got = sorted((r.name, r.stars, r.articles) for r in reports.star_givers(spark, sf_small).collect())
     assert got == want
+
+
+def test_error_responses_by_service(spark, sf_small):
+    rows = spark.read.parquet(f"{sf_small}/responses.parquet").select(
+        "seq", "service", "fetched_at", "body").collect()
+    seen, want = set(), {}
+    for r in rows:
+        if r.seq in seen:
+            continue
+        seen.add(r.seq)
+        try:
+            obj = json.loads(r.body)
+            status = "dropped"
+            if isinstance(obj, dict):
+                kind = kind_of(obj)
+                if kind is not None:
+                    status = "ok" if usable(kind, obj) else "rejected"
+        except ValueError:
+            status = "rejected"
+        day = r.fetched_at.astimezone(dt.timezone.utc).date()
+        c = want.setdefault((r.service, day), {"ok": 0, "rejected": 0, "dropped": 0})
+        c[status] += 1
+    want_rows = sorted((s, d, sum(c.values()), c["ok"], c["rejected"], c["dropped"]) for (s, d), c in want.items())
+    got = sorted((r.service, r.day, r.total, r.ok, r.rejected, r.dropped)
+                 for r in reports.error_responses_by_service(spark, sf_small).collect())
+    assert got == want_rows
