@@ -1,4 +1,4 @@
-"""Reference SQL for reports whose result plain SQL can state, over the
+"""SQL stating the result of the reports that plain SQL can express, over the
 stored tables registered as views under their names.  The tests compare
 each report with its SQL; the SQL is written for DuckDB."""
 
