@@ -33,17 +33,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetally.llm.components import connected_components
-from sharetally.llm.staging import chunks, raw_texts, staged
+from sharetally.llm.staging import chunks, raw_texts, slices, staged
 from sharetally.llm.words import find_words, hash_words, mix
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 MIN_SHARED = 4
 FREQUENT_SHINGLES = 1 << 17  # so many get their place in the common order; it affects speed, never results
-BUCKET_TOKENS = 1_000_000
+BUCKET_TOKENS = 500_000
 BLOCK_TOKENS = 100_000
 FILTER_BITS = 1 << 24
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -99,10 +99,10 @@ def most_overlap(a: bytes, b: bytes) -> int:
 
 def _count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several different texts of one batch share."""
-    for batch in batches:
-        sets = {s.tobytes(): s for s in shingle_sets(raw_texts(batch.column("text")))}
+    for batch in slices(batches, "text", 16 << 20):
+        sets = {set_number(s): s for s in shingle_sets(raw_texts(batch.column("text")))}
         found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
-        many = counts > 2
+        many = counts > 1
         yield pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(counts[many])], names=["token", "n"])
 
 
@@ -121,7 +121,7 @@ def _describe(frequent: np.ndarray, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches, "text"):
             sizes, numbers, profiles, firsts = [], [], [], []
             for shingles in shingle_sets(raw_texts(batch.column("text"))):
                 number = set_number(shingles)
@@ -180,7 +180,7 @@ def _find_shared(table: pa.Table) -> pa.Table:
 
 def _keep_frequent(frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "first"):
             tokens, docs = _tokens_of(batch)
             keep = np.isin(tokens, frequent)
             yield pa.RecordBatch.from_arrays([pa.array(tokens[keep].view(np.int64)), pa.array(docs[keep])], names=["token", "doc"])
@@ -261,7 +261,7 @@ def _whole_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in slices(batches, "text"):
             bucket, position = (batch.column(name).to_numpy() for name in ("bucket", "position"))
             keep = shared.value[bucket, position >> 3] >> (position & 7).astype(np.uint8) & 1
             found = {set_number(s): s for s in shingle_sets(raw_texts(batch.column("text").filter(pa.array(keep == 1))))}

@@ -25,6 +25,15 @@ def raw_texts(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for work that takes many times the
+    memory of its text."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most_bytes // max(batch.column(column).nbytes, most_bytes))
+        for start in range(0, max(batch.num_rows, 1), rows):
+            yield batch.slice(start, rows)
+
+
 def chunks(texts: list[bytes], most_bytes: int) -> Iterator[tuple[int, int]]:
     """Cut a list of texts into runs of about ``most_bytes``; a longer text
     is a run of its own."""
