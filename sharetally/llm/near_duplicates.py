@@ -28,6 +28,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,33 +115,30 @@ def _frequent_shingles(rows: DataFrame) -> np.ndarray:
 
 
 def _describe(frequent: np.ndarray, percent: int):
-    """Size, number, profile and first shingles of each document's set.  A set
-    that its task has seen before comes without the last two."""
+    """Size, number and first shingles of each document's set; the last only
+    where the task first sees the set."""
     order = np.argsort(frequent)
     tokens, places = frequent[order], (order + 1).astype(np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in slices(batches, "text"):
-            sizes, numbers, profiles, firsts = [], [], [], []
+            sizes, numbers, firsts = [], [], []
             for shingles in shingle_sets(raw_texts(batch.column("text"))):
                 number = set_number(shingles)
                 sizes.append(len(shingles))
                 numbers.append(number)
                 if number in seen or not len(shingles):
-                    profiles.append(None)
                     firsts.append(None)
                     continue
                 seen.add(number)
-                profiles.append(profile(shingles))
                 if len(tokens):
                     at = np.minimum(np.searchsorted(tokens, shingles), len(tokens) - 1)
                     shingles = shingles[np.argsort(np.where(tokens[at] == shingles, places[at], 0), kind="stable")]
                 firsts.append(shingles[:len(shingles) - least_overlap(len(shingles), percent) + MIN_SHARED].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(numbers, pa.int64()),
-                 pa.array(profiles, pa.binary()), pa.array(firsts, pa.binary())],
-                names=["doc_id", "n_shingles", "doc", "profile", "first"])
+                 pa.array(firsts, pa.binary())], names=["doc_id", "n_shingles", "doc", "first"])
 
     return run
 
@@ -234,59 +232,63 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([u for _, u in found], pa.int64())], names=["a", "b", "least", "common", "united"])
 
 
-def _compare(pairs: DataFrame, heads: DataFrame, sets: DataFrame) -> DataFrame:
+def _at_least(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is one of ``wanted``, and a few others.
+
+    The keys wanted are told by a bitmap of fixed size over their hashes, so
+    the rows are filtered where they lie and no others are shuffled later."""
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    marked = wanted.select(slot.alias("slot")).groupBy(F.expr("slot div 32768").alias("part")).agg(
+        F.expr("bitmap_construct_agg(slot % 32768)").alias("bits")).toArrow()
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for part, found in zip(marked.column("part").to_pylist(), marked.column("bits").to_pylist()):
+        bits[part] = np.frombuffer(found, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    @F.pandas_udf("boolean")
+    def is_marked(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
+
+    return rows.where(is_marked(slot))
+
+
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``a, b, least, common, united`` for the pairs ``a, b, least`` that are at
     least as similar as that; the rest is left out."""
     for side in "ab":
-        pairs = pairs.join(heads.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("profile").alias(f"profile_{side}")), side)
-    left = pairs.mapInArrow(_may_reach, "a bigint, b bigint, least double")
+        pairs = pairs.join(sets.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("profile").alias(f"profile_{side}")), side)
+    left = staged(pairs.mapInArrow(_may_reach, "a bigint, b bigint, least double"), "possible-pairs")
+    whole = _at_least(sets.select("doc", "shingles"), "doc", left.select(F.explode(F.array("a", "b")).alias("doc")))
     for side in "ab":
-        left = left.join(sets.select(F.col("doc").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+        left = left.join(whole.select(F.col("doc").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     return left.mapInArrow(_similarity, "a bigint, b bigint, least double, common bigint, united bigint").where(
-        "common >= least * united - 1e-9")
-
+        "common >= least * united - 1e-9").distinct()
 
-def _whole_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``doc, shingles`` for at least the documents whose ``doc_id`` is wanted.
 
-    They are told by a bitmap of fixed size over hashed ids, so the texts are
-    read where they lie and only these documents' shingles are stored."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("slot")
-    marked = wanted.select(slot).groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket")).agg(
-        F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).toArrow()
-    bits = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
-    for bucket, part in zip(marked.column("bucket").to_pylist(), marked.column("bits").to_pylist()):
-        bits[bucket] = np.frombuffer(part, np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(bits)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in slices(batches, "text"):
-            bucket, position = (batch.column(name).to_numpy() for name in ("bucket", "position"))
-            keep = shared.value[bucket, position >> 3] >> (position & 7).astype(np.uint8) & 1
-            found = {set_number(s): s for s in shingle_sets(raw_texts(batch.column("text").filter(pa.array(keep == 1))))}
-            new = found.keys() - seen
-            seen |= new
-            yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array([found[k].tobytes() for k in new], pa.binary())],
-                                             names=["doc", "shingles"])
-
-    asked = rows.select("doc_id", "text", slot).select("text", F.expr("bitmap_bucket_number(slot)").alias("bucket"),
-                                                       F.expr("bitmap_bit_position(slot)").alias("position"))
-    return staged(asked.mapInArrow(run, "doc bigint, shingles binary"), "whole-sets")
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen: set[int] = set()
+    for batch in slices(batches, "text"):
+        found = {set_number(s): s for s in shingle_sets(raw_texts(batch.column("text")))}
+        new = [s for number, s in found.items() if number not in seen]
+        seen |= found.keys()
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([set_number(s) for s in new], pa.int64()), pa.array([len(s) for s in new], pa.int64()),
+             pa.array([profile(s) for s in new], pa.binary()), pa.array([s.tobytes() for s in new], pa.binary())],
+            names=["doc", "n", "profile", "shingles"])
 
 
 # ---- groups -----------------------------------------------------------------------
 
-def _centres(tokens: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+def _centres(tokens: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """``doc, centre``: for each document, the one that is central to most of the
     tokens it shares.  Central is who shares most of its own first shingles: a
     text that others are variations of."""
-    weight = tokens.groupBy("doc").agg(F.count("*").alias("shared")).join(heads, "doc").select(
-        "doc", "n", (F.col("shared") / F.col("firsts")).alias("weight"))
+    weight = sizes.select("doc", "n", (F.col("shared") / F.col("firsts")).alias("weight"))
     centre = tokens.join(weight, "doc").groupBy("token").agg(
         F.max(F.struct("weight", "doc", "n")).alias("top")).select("token", F.col("top.doc").alias("centre"), F.col("top.n").alias("centre_n"))
     votes = tokens.join(centre, "token").where("doc <> centre").groupBy("doc", "centre", "centre_n").agg(F.count("*").alias("votes"))
-    near = votes.join(heads.select("doc", "n"), "doc").where(
+    near = votes.join(sizes.select("doc", "n"), "doc").where(
         (F.col("votes") >= _needed("n", percent)) & _sizes_agree("n", "centre_n", "centre_n", percent))
     return near.groupBy("doc").agg(F.max(F.struct("votes", "centre")).alias("top")).select("doc", "top.centre")
 
@@ -337,21 +339,20 @@ def _blocks(rows: DataFrame, keys: list[str], sets: DataFrame, name: str) -> Dat
 def _find_links(rows: DataFrame, described: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     """``a, b``: links between different sets, enough to connect all that are
     connected by similar pairs."""
-    heads = described.where("first IS NOT NULL").groupBy("doc").agg(
-        F.first("n_shingles").alias("n"), (F.octet_length(F.first("first")) / 8).alias("firsts"), F.first("profile").alias("profile"))
-    small = staged(heads.drop("profile"), "set-sizes")
+    first = described.where("first IS NOT NULL").select("doc", "doc_id", F.col("n_shingles").alias("n"), (F.octet_length("first") / 8).alias("firsts"))
+    small = first.groupBy("doc", "n", "firsts").agg(F.min("doc_id").alias("doc_id"))
     tokens = staged(_shared_tokens(described, frequent), "shared-shingles")
-    partners = tokens.groupBy("doc").agg(F.count("*").alias("shared")).join(small, "doc").where(F.col("shared") >= _needed("n", percent)).select("doc")
-    heads = staged(heads.join(partners, "doc", "left_semi"), "set-profiles")
-    small = heads.select("doc", "n", "firsts")
-    tokens = tokens.join(partners, "doc", "left_semi")
-    sets = _whole_sets(rows, described.where("first IS NOT NULL").join(partners, "doc", "left_semi").select("doc_id")).dropDuplicates(["doc"])
+    small = staged(tokens.groupBy("doc").agg(F.count("*").alias("shared")).join(small, "doc").where(
+        F.col("shared") >= _needed("n", percent)), "set-sizes")
+    tokens = tokens.join(small.select("doc"), "doc", "left_semi")
+    sets = staged(_at_least(rows, "doc_id", small).select("text").mapInArrow(
+        _whole_sets, "doc bigint, n bigint, profile binary, shingles binary"), "whole-sets")
 
     link = percent / 100
     to_centre = staged(_compare(_centres(tokens, small, percent).select(
-        F.col("doc").alias("a"), F.col("centre").alias("b"), F.lit(2 * link - 1).alias("least")), heads, sets), "centre-links")
+        F.col("doc").alias("a"), F.col("centre").alias("b"), F.lit(2 * link - 1).alias("least")), sets), "centre-links")
     linked = F.col("common") * 100 >= F.col("united") * percent
-    members = staged(small.join(to_centre.select(
+    members = staged(small.select("doc", "n").join(to_centre.select(
         F.col("a").alias("doc"), F.col("b").alias("group"), linked.alias("linked"),
         (1 - F.col("common") / F.col("united")).alias("away")), "doc", "left").select(
         "doc", "n", F.coalesce("group", "doc").alias("group"), F.coalesce("linked", F.lit(True)).alias("linked"),
@@ -367,13 +368,14 @@ def _find_links(rows: DataFrame, described: DataFrame, frequent: np.ndarray, per
         F.col("shared") >= _needed("n", percent)).join(groups.withColumnRenamed("group", "other"), "other").where(
         _sizes_agree("n", "low", "high", percent))
     reach = F.greatest(F.lit(link) - F.col("radius"), F.lit(0.0))
-    across = staged(_compare(candidates.select(F.col("doc").alias("a"), F.col("other").alias("b"), reach.alias("least")), heads, sets), "group-candidates")
+    across = staged(_compare(candidates.select(F.col("doc").alias("a"), F.col("other").alias("b"), reach.alias("least")), sets), "group-candidates")
 
     asked = across.join(groups.where("size > 1").select(F.col("group").alias("b"), "has_rest"), "b").where(
         ~linked | (F.col("has_rest") == 1)).select(F.col("a").alias("doc"), F.col("b").alias("group"), (~linked).alias("all")).join(
         small.select("doc", "n"), "doc").unionByName(members.where("NOT linked").select("doc", "group", F.lit(True).alias("all"), "n"))
     asked = staged(asked.withColumn("linked", F.lit(False)), "group-queries")
     opened = members.join(asked.select("group").distinct(), "group", "left_semi")
+    sets = _at_least(sets.select("doc", "shingles"), "doc", asked.select("doc").unionByName(opened.select("doc")))
     blocks = _blocks(asked, ["group", "all"], sets, "asked").join(_blocks(
         opened.withColumn("rest", ~F.col("linked")), ["group", "rest"], sets, "members"), "group").where("all OR rest")
     inside = blocks.select("asked", "members").mapInArrow(_open_groups(percent), "a bigint, b bigint")
@@ -389,7 +391,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = MIN_PERCENT) -> D
     linked; a null ``doc_id`` links too but is never a component's id."""
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     frequent = _frequent_shingles(rows)
-    described = staged(rows.mapInArrow(_describe(frequent, percent), "doc_id bigint, n_shingles bigint, doc bigint, profile binary, first binary"), "shingle-sets")
+    described = staged(rows.mapInArrow(_describe(frequent, percent), "doc_id bigint, n_shingles bigint, doc bigint, first binary"), "shingle-sets")
     found = connected_components(_find_links(rows, described, frequent, percent))
     smallest = described.where("n_shingles > 0").groupBy("doc").agg(F.min("doc_id").alias("smallest")).join(
         found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
