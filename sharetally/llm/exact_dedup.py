@@ -133,6 +133,7 @@ def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The documents that :func:`exact_duplicates` keeps, with all columns;
     a row given twice with the same id and text comes out once."""
     kept = exact_duplicates(documents).where("kept").select(
-        F.col("doc_id").alias("_kept_id")).distinct()
-    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_kept_id"))
+        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    same = (F.sha2(text.cast("binary"), 256) == F.col("_kept_text")) & F.col("doc_id").cast("bigint").eqNullSafe(F.col("_kept_id"))
     return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
