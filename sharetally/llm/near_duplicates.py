@@ -28,7 +28,6 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +42,7 @@ MIN_SHARED = 4
 FREQUENT_SHINGLES = 1 << 17  # so many get their place in the common order; it affects speed, never results
 BUCKET_TOKENS = 500_000
 BLOCK_TOKENS = 100_000
-FILTER_BITS = 1 << 24
+FILTER_BITS = 1 << 23
 _CHUNK_BYTES = 2 << 20
 
 
@@ -221,7 +220,7 @@ def _may_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, "set_a"):
         found = []
         for a, b in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
             x, y = np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")
@@ -235,22 +234,14 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _at_least(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is one of ``wanted``, and a few others.
 
-    The keys wanted are told by a bitmap of fixed size over their hashes, so
-    the rows are filtered where they lie and no others are shuffled later."""
+    The keys wanted are told by a bitmap over their hashes.  It has a fixed
+    size and is broadcast, so rows are filtered where they lie and no others are
+    shuffled later."""
     slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    marked = wanted.select(slot.alias("slot")).groupBy(F.expr("slot div 32768").alias("part")).agg(
-        F.expr("bitmap_construct_agg(slot % 32768)").alias("bits")).toArrow()
-    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
-    for part, found in zip(marked.column("part").to_pylist(), marked.column("bits").to_pylist()):
-        bits[part] = np.frombuffer(found, np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(bits.ravel())
-
-    @F.pandas_udf("boolean")
-    def is_marked(slots: pd.Series) -> pd.Series:
-        at = slots.to_numpy()
-        return pd.Series(shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1)
-
-    return rows.where(is_marked(slot))
+    bits = wanted.select(slot.alias("_slot")).groupBy(F.expr("_slot div 64").alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(_slot % 64)))").alias("_bits"))
+    return rows.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64")).join(F.broadcast(bits), "_word").where(
+        "getbit(_bits, int(_slot % 64)) = 1").select(*rows.columns)
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -297,7 +288,7 @@ def _open_groups(percent: int):
     """Links between a block of documents and a block of a group's members: of
     all there are, enough to connect what they connect."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "members", 1 << 20):
             links: list[tuple[int, int]] = []
             for asked, members in zip(batch.column("asked").to_pylist(), batch.column("members").to_pylist()):
                 sets = [np.frombuffer(m["shingles"], "<u8") for m in members]
