@@ -2,9 +2,9 @@
 
 A body is parsed once with ``try_parse_json`` into a Variant; every field
 is then read from the binary form by path.  ``try_parse_json`` accepts text
-after the first value, so :func:`parse_single_value` parses the body inside
-a marked array to check that it holds exactly one JSON value with only
-white space around it.
+after the first value, so :func:`with_parsed` parses the body inside a marked
+array to check that it holds exactly one JSON value with only white space
+around it.
 A repeated key keeps its last value, which needs the session setting
 ``spark.sql.variant.allowDuplicateKeys`` (see :mod:`sharetally.session`).
 """
@@ -14,93 +14,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WS = r"[ \t\r\n]"
-# A JSON string literal (escapes allowed), captured as its opening quote, or
-# a run of white space.  Possessive quantifiers keep the matcher iterative
-# on very long strings.
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_STRING_OR_SPACE = r'(")[^"\\]*+(?:\\.[^"\\]*+)*+"|[ \t\r\n]++'
-_PAIR = r"\{\}|\[\]"
-_REDUCE_PASSES = 16
-
-
-def _skeleton_is_one_value(skeleton: Column) -> Column:
-    """Exact test that a bracket-only skeleton (``{}[]``) closes its first
-    bracket at its last character.  An interpreted fold over the characters:
-    used only for skeletons nested too deep for the regular passes."""
-    def depth_after(acc: Column, c: Column) -> Column:
-        return acc["depth"] + F.when(c.isin("{", "["), 1).when(c.isin("}", "]"), -1).otherwise(0)
-    steps = F.aggregate(
-        F.split(skeleton, ""),
-        F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closes")),
-        lambda acc, c: F.struct(
-            depth_after(acc, c).alias("depth"),
-            (acc["closes"] + F.when(c.isin("}", "]") & (depth_after(acc, c) == 0), 1)
-             .otherwise(0)).alias("closes")),
-    )
-    return (steps["closes"] == 1) & (steps["depth"] == 0)
-
-
-def _single_value_checks(text: Column, compact: Column) -> Column:
-    skeleton = F.regexp_replace(compact, r"[^\[\]{}]", "")
-    inner = F.substring(skeleton, F.lit(2), F.length(skeleton) - 2)
-    for _ in range(_REDUCE_PASSES):
-        inner = F.regexp_replace(inner, _PAIR, "")
-    container = compact.rlike(r"\A[\[{]")
-    ends_closed = compact.rlike(r"[\]}]\z")
-    blanked = F.regexp_replace(text, _STRING, '"')
-    trimmed = F.regexp_replace(blanked, r"\A" + _WS + "+|" + _WS + r"+\z", "")
-    scalar_token = ~trimmed.rlike(_WS) & ~trimmed.rlike('".*"')
-    return (F.when(container,
-                   ends_closed & F.when(inner == "", F.lit(True))
-                   .otherwise(_skeleton_is_one_value(skeleton)))
-            .otherwise(scalar_token))
-
-
-def is_single_value_text(text: Column) -> Column:
-    """Structural test that ``text`` (already accepted by ``try_parse_json``)
-    holds nothing but white space after its first value.
-
-    Each string literal is reduced to one quote and white space is removed.
-    A container must then start and end with a bracket, and the brackets
-    inside its outer pair must balance: matched pairs are removed in a few
-    regular-expression passes, and only a skeleton still not empty after
-    them (deep nesting, or a second value) goes to the exact fold.  A scalar
-    must be a single token.
-    """
-    return _single_value_checks(text, F.regexp_replace(text, _STRING_OR_SPACE, "$1"))
-
 
-# Marker appended to a body for the one-value test; a body that contains it
-# takes the structural test instead.  It holds no comma and no quote.
-_END_MARK = "sharetally:end-of-body"
+def _mark(text: Column) -> Column:
+    """A string that ``text`` can't contain by chance: its own hash."""
+    return F.hex(F.xxhash64(text))
 
 
 def _wrapped(text: Column) -> Column:
     """``text`` parsed as the array ``[text, "<mark>"]``."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"' + _END_MARK + '"]')))
-
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), _mark(text), F.lit('"]')))
 
-def _wrapped_is_one_value(w: Column) -> Column:
-    return (F.variant_get(w, "$[1]", "string") == _END_MARK) & F.variant_get(w, "$[2]", "variant").isNull()
 
-
-def parse_single_value(text: Column) -> Column:
-    """Variant of ``text`` when it is exactly one JSON value (white space
-    around it allowed), else SQL NULL.  The literal ``null`` gives a Variant
-    null, which is not SQL NULL.
-
-    ``text`` is parsed as the array ``[text, "<mark>"]``: the parse stops at
-    the array's closing bracket, and the array has exactly the two elements
-    ``value, "<mark>"`` only when ``text`` is one value with nothing after
-    it (a string literal cannot end inside the mark, which holds no comma or
-    quote).  One parse, linear in the text.
-    """
-    w = _wrapped(text)
-    fast = F.when(_wrapped_is_one_value(w), F.variant_get(w, "$[0]", "variant"))
-    v = F.try_parse_json(text)
-    slow = F.when(v.isNotNull() & is_single_value_text(text), v)
-    return F.when(text.contains(_END_MARK), slow).otherwise(fast)
+def _only_value(wrapped: Column, text: Column) -> Column:
+    """The first of exactly the two elements ``value, "<mark>"``, else NULL.
+    The parse stops at the array's closing bracket, so there are two only if
+    ``text`` is one value with nothing after it."""
+    whole = (F.try_variant_get(wrapped, "$[1]", "string") == _mark(text)) & F.variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
@@ -114,9 +44,14 @@ def computed_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
 
 
 def with_parsed(df: DataFrame, text: str, out: str = "v") -> DataFrame:
-    """``df`` plus column ``out``: :func:`parse_single_value` of column
-    ``text``, parsed once per row whatever later filters read it."""
-    return computed_once(df, out, parse_single_value(F.col(text)))
+    """``df`` plus column ``out``: the Variant of column ``text`` where it is
+    exactly one JSON value (white space around it allowed), else SQL NULL.
+    The literal ``null`` gives a Variant null, which is not SQL NULL.
+
+    The parse is in a generator of its own, so it runs once per row however
+    often its result is read."""
+    wrapped = computed_once(df, "_wrapped", _wrapped(F.col(text)))
+    return computed_once(wrapped, out, _only_value(F.col("_wrapped"), F.col(text))).drop("_wrapped")
 
 
 def field(v: Column, path: str) -> Column:

@@ -34,11 +34,6 @@ def decimal_text_to_long(text: Column) -> Column:
                   ascii_digits.try_cast("bigint"))
 
 
-def integer_text_to_long(text: Column) -> Column:
-    """Integer text, an optional sign and ASCII digits, to a long; else NULL."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))
-
-
 def leading_integer(text: Column) -> Column:
     """Leading integer of a text, read the way JavaScript's ``parseInt``
     reads it: optional white space, optional sign, then ASCII digits up to

@@ -11,6 +11,7 @@ harmless and any split of the log into runs gives the same store.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,29 +38,49 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[str], column
     return agg.select(*keys, *[F.col("_w")[c].alias(c) for c in rest]).select(*columns)
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
-    """The store over the given rows: newest response per object key."""
-    return latest_per_key(responses, "object_key", ["fetched_at", "seq"], STORE_COLUMNS)
+def latest_responses(responses: DataFrame, columns: Sequence[str] = STORE_COLUMNS) -> DataFrame:
+    """The store over the given rows: newest response per object key, with
+    the ``columns`` wanted.  Without ``body`` no body is read or moved."""
+    return latest_per_key(responses, "object_key", ["fetched_at", "seq"], columns)
 
 
-def land_latest_responses(responses: DataFrame, store_root: str, version: int | None = None) -> DataFrame:
+def land_latest_responses(responses: DataFrame, store_root: str, writer: str | None = None) -> DataFrame:
     """Upsert ``responses`` into the versioned store at ``store_root``.
 
     The next version is the latest per key over the current version and the
     new rows; it is written partitioned by service.  A rerun over the same
-    rows gives the same content.  Returns the store as now readable.
+    rows gives the same content, and rows of a ``writer`` that has landed
+    before are not merged again.  Returns the store as now readable.
     """
     spark = responses.sparkSession
+    if writer and store.is_written(spark, store_root, writer):
+        return read_store(spark, store_root)
     current = store.read_latest(spark, store_root)
     rows = responses.select(*STORE_COLUMNS)
     if current is not None:
         rows = rows.unionByName(current.select(*STORE_COLUMNS))
-    merged = latest_responses(rows)
-    nxt = version if version is not None else (store.latest_version(spark, store_root) or 0) + 1
-    store.write_version(merged, store_root, nxt, partition_by=("service",))
+    store.write_next(latest_responses(rows), store_root, writer, partition_by=("service",))
     return read_store(spark, store_root)
 
 
+def last_good_responses(responses: DataFrame, statuses: DataFrame) -> DataFrame:
+    """The newest successful response of each object, and in
+    ``newer_failures`` how many others came after it.
+
+    A response succeeded if its HTTP status, by ``seq`` in ``statuses``, is
+    200 to 299 and its body isn't empty.  Objects without one are left out."""
+    succeeded = F.coalesce(F.col("status").between(200, 299), F.lit(False)) & (F.col("body") != "")
+    log = responses.join(statuses.select("seq", "status"), "seq", "left")
+    good = latest_responses(log.filter(succeeded))
+    failures = log.filter(~succeeded).select("object_key", "fetched_at", "seq").distinct()
+    place = F.struct("fetched_at", "seq")
+    newer = failures.withColumn("place", place).join(
+        good.select("object_key", place.alias("good")), "object_key").filter("place > good").groupBy("object_key").agg(
+        F.count(F.lit(1)).alias("newer_failures"))
+    return good.join(newer, "object_key", "left").select(
+        *STORE_COLUMNS, F.coalesce("newer_failures", F.lit(0)).cast("bigint").alias("newer_failures"))
+
+
 def read_store(spark, store_root: str) -> DataFrame:
     df = store.read_latest(spark, store_root)
     if df is None:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sharetally.functions import json as J
 from sharetally.functions.urls import share_count_object_key
-from sharetally.operators.refresh import join_small
 from sharetally.schemas import DEFAULT_SERVICES
 
 REQUEST_COLUMNS = ("message_id", "delivery_attempt", "service", "url", "view_id", "request_url", "object_key")
@@ -53,7 +52,7 @@ def message_rejects(messages: DataFrame) -> DataFrame:
 def task_requests(decoded: DataFrame, templates: DataFrame) -> DataFrame:
     """Request URL and storage key of each decoded message.  Stateless:
     every delivered row gives its own row."""
-    joined = join_small(decoded, templates.select("service", "template"), "service")
+    joined = decoded.join(templates.select("service", "template"), "service", "left")
     per_article = F.col("service").isin(*DEFAULT_SERVICES) & F.col("url").isNotNull()
     return joined.select(
         *decoded.columns,

@@ -135,8 +135,7 @@ def _elements(v: Column, kind: Column) -> Column:
     return F.when(kind == "analytics", _pageview_elements(v)).otherwise(pairs)
 
 
-def metric_rows(responses: DataFrame, domain: str, dedupe: bool = True,
-                carry: tuple[str, ...] = ()) -> DataFrame:
+def metric_rows(responses: DataFrame, domain: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """The long metric table: bag union of all per-service metric rows and
     the page-view rows of ``domain``.  Nothing is merged across records.
 
@@ -146,8 +145,7 @@ def metric_rows(responses: DataFrame, domain: str, dedupe: bool = True,
     replayed records, and summed per record, range and article key, which
     totals page views within a report; a per-service element is alone in
     its group.  The shuffle carries only these small rows, clustered by
-    ``seq`` so both steps share it.  ``dedupe`` is kept for callers; a
-    replayed record always counts once.
+    ``seq`` so both steps share it.
     """
     ok = routing.usable(responses)
     kind = F.col("kind")
@@ -181,7 +179,7 @@ def article_summary(responses: DataFrame, domain: str) -> DataFrame:
     """One row per article key with the eleven counters, the later record
     winning each cell.  Replays need no dedupe here: a repeated ``seq`` has
     the same values."""
-    return summary_from_metric_rows(metric_rows(responses, domain, dedupe=False))
+    return summary_from_metric_rows(metric_rows(responses, domain))
 
 
 def site_totals(summary: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetally.functions import json as J
-from sharetally.functions.times import bookmark_time
+from sharetally.functions.times import bookmark_time, utc_date
 
 PAGEVIEW_RANGES = ("last7days", "last30days", "total")
 
@@ -117,9 +117,9 @@ def usable(records: DataFrame, *kinds: str) -> DataFrame:
 
 
 def route_by_shape(responses: DataFrame) -> DataFrame:
-    """``seq, service, kind`` per distinct record that routes to a kind and
-    is not rejected."""
-    return (usable(responses)
+    """``seq, service, kind`` per distinct record whose keys match a rule,
+    also where its values then make it a reject."""
+    return (classify(responses).filter(F.col("kind").isNotNull())
             .select("seq", "service", "kind")
             .dropDuplicates(["seq"]))
 
@@ -131,3 +131,32 @@ def reject_records(responses: DataFrame) -> DataFrame:
             .filter(F.col("status") == REJECTED)
             .select("seq", "service", "body", "reason")
             .dropDuplicates(["seq"]))
+
+
+# What article_rejects_by_reason calls the faults of each kind of body.
+_KIND_FAULTS = {"pocket": "pocket_count", "hatenastar": "star_uri", "facebook": "facebook_count", "analytics": "pageview_value"}
+
+
+def article_rejects_by_reason(responses: DataFrame) -> DataFrame:
+    """Rejected records per service, UTC day of the fetch and short reason,
+    which follows from the body's kind, not from the service."""
+    fault = F.when(F.col("kind").isNull(), "not_json").when(
+        F.col("kind") == "hatena", F.when(F.col("reason").startswith("a bookmark time"), "bookmark_time").otherwise("bookmark_shape"))
+    for kind, name in _KIND_FAULTS.items():
+        fault = fault.when(F.col("kind") == kind, name)
+    return (classify(responses).filter(F.col("status") == REJECTED)
+            .select("seq", "service", utc_date(F.col("fetched_at")).alias("day"), fault.alias("reason"))
+            .dropDuplicates(["seq"]).groupBy("service", "day", "reason").agg(F.count(F.lit(1)).alias("rejected")))
+
+
+def bookmark_time_rejects(responses: DataFrame) -> DataFrame:
+    """Each impossible time in a bookmark body, as given: the bodies it makes
+    rejects of lose all their bookmarks."""
+    bodies = classify(responses).filter(
+        (F.col("kind") == "hatena") & J.is_string(J.field(F.col("v"), "$.requested_url")) & J.is_array(J.field(F.col("v"), "$.bookmarks")))
+    marks = bodies.select("seq", "service", "fetched_at", F.variant_get("v", "$.requested_url", "string").alias("url"),
+                          F.posexplode(J.as_array(J.field(F.col("v"), "$.bookmarks"))).alias("ordinal", "b"))
+    return (marks.filter(_bad_bookmark_time(F.col("b")))
+            .select("seq", F.col("ordinal").cast("bigint").alias("ordinal"), "service", "fetched_at", "url",
+                    J.as_text(J.field(F.col("b"), "$.timestamp")).alias("time_text"))
+            .dropDuplicates(["seq", "ordinal"]))

@@ -32,17 +32,19 @@ def classify_snapshots(lines: DataFrame, line: str = "line") -> DataFrame:
     date = iso_date(J.as_text(date_v))
     is_obj = F.col("v").isNotNull() & F.col(line).rlike(r"\A[ \t\r\n]*\{")
     reason = (F.when(blank, F.lit(None).cast("string"))
-              .when(F.col("v").isNull(), "not exactly one JSON value")
+              .when(F.col("v").isNull(), "malformed")
               .when(F.is_variant_null("v"), F.lit(None).cast("string"))
-              .when(~is_obj, "not a JSON object")
-              .when(date_v.isNull(), "no date")
-              .when(date.isNull(), "date is not a valid yyyy-MM-dd date"))
+              .when(~is_obj, "malformed")
+              .when(date.isNull(), "date"))
     skipped = blank | (F.col("v").isNotNull() & F.is_variant_null("v"))
     status = F.when(skipped, "skipped").when(reason.isNotNull(), "rejected").otherwise("ok")
     return parsed.withColumn("date", date).withColumn("reason", reason).withColumn("status", status)
 
 
 def snapshot_rejects(lines: DataFrame) -> DataFrame:
+    """Lines that can't enter the series: ``seq, object_key, line, reason``.
+    The reason is ``malformed`` where a line isn't one JSON object and
+    ``date`` where it has no real date written ``yyyy-MM-dd``."""
     return (classify_snapshots(lines).filter(F.col("status") == "rejected")
             .select("seq", "object_key", "line", "reason"))
 

@@ -53,11 +53,6 @@ FROM parsed
 WHERE updated_utc IS NULL OR updated_utc < TIMESTAMP '2024-11-29 00:00:00'
 """
 
-CATALOG_DUPLICATES_FROM_ARTICLES_SQL = """
-SELECT url, CAST(COUNT(*) AS BIGINT) AS lines, list_sort(list(line_no)) AS line_nos
-FROM articles WHERE url IS NOT NULL GROUP BY url HAVING COUNT(*) >= 2
-"""
-
 LATEST_RESPONSES_SQL = """
 SELECT object_key, service, url, fetched_at, seq, body FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY object_key ORDER BY fetched_at DESC, seq DESC) AS pick

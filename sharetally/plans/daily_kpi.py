@@ -20,8 +20,9 @@ def daily_kpi_job(spark: SparkSession, input_folder: str, output_prefix: str, en
     prepare(spark)
     work_root(spark)
     lines = tables.snapshot_lines(spark, input_folder).checkpoint()
-    kpi, _ = conform(timeseries.daily_kpi(lines), "daily_kpi")
+    kpi, undated = conform(timeseries.daily_kpi(lines), "daily_kpi")
     sinks.write_json_lines(timeseries.snapshot_rejects(lines), output_prefix + "-rejects")
+    sinks.write_json_lines(undated, output_prefix + "-table-rejects")
     sinks.write_json_lines(kpi, output_prefix)
     if env == "prod":
         sinks.write_table(kpi, "daily_kpi", dataset, output_prefix + "-tables")

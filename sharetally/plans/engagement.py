@@ -4,7 +4,8 @@ comment, tag and star tables.
 Input is the store (the latest response per object key).  Bodies are
 parsed and classified once; the classified records are checkpointed so
 the six outputs and the rejects share that work instead of re-reading and
-re-parsing per output.
+re-parsing per output; so are the metric and bookmark rows, from which other
+outputs are derived.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ def engagement_tables(store: DataFrame, domain: str) -> dict[str, DataFrame]:
     work_root(spark)
     classified = routing.classify(store.select("seq", "service", "url", "fetched_at", "object_key", "body"))
     classified = classified.select("seq", "service", "body", "v", "kind", "status", "reason").checkpoint()
-    rows = metrics.metric_rows(classified, domain)
+    rows = metrics.metric_rows(classified, domain).checkpoint()
     summary = metrics.summary_from_metric_rows(rows)
-    bookmarks = details.bookmark_rows(classified)
+    bookmarks = details.bookmark_rows(classified).checkpoint()
     out = {
         "row": rows, "summary": summary, "bookmark": bookmarks,
         "comment": details.comment_rows(bookmarks), "tag": details.tag_rows(bookmarks),
@@ -60,12 +61,15 @@ def engagement_job(spark: SparkSession, input_folder: str, output_prefix: str, e
     summary as JSON-line text under the bare prefix; any other ``env``
     writes six JSON-line text outputs with suffixes ``-bookmarks -comments
     -tag -star -row -summary``.  Every write replaces earlier rows, so a
-    rerun leaves each output unchanged.  Returns the summary as written.
+    rerun leaves each output unchanged.  Unusable bodies go to ``-rejects``
+    and rows without a required column to ``-table-rejects``.  Returns the
+    summary as written.
     """
     prepare(spark)
     store = landing.latest_responses(tables.responses(spark, input_folder))
     out = engagement_tables(store, domain)
     sinks.write_json_lines(out["rejects"], output_prefix + "-rejects")
+    sinks.write_json_lines(out["conform_rejects"], output_prefix + "-table-rejects")
     if env == "prod":
         for name in TEXT_SUFFIXES:
             sinks.write_table(out[name], name, dataset, output_prefix + "-tables")

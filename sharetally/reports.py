@@ -37,6 +37,12 @@ def _store(spark: SparkSession, folder: str) -> DataFrame:
     return landing.latest_responses(_responses(spark, folder))
 
 
+def _ages(spark: SparkSession, folder: str) -> DataFrame:
+    """The store without its bodies."""
+    columns = ("object_key", "service", "url", "fetched_at", "seq")
+    return landing.latest_responses(tables.read_table(spark, folder, "responses", *columns), columns)
+
+
 # -- routing and metric rows over the whole log -----------------------------
 
 def route_by_shape(spark, folder):
@@ -47,6 +53,14 @@ def reject_records(spark, folder):
     return routing.reject_records(_responses(spark, folder))
 
 
+def article_rejects_by_reason(spark, folder):
+    return routing.article_rejects_by_reason(_responses(spark, folder))
+
+
+def bookmark_time_rejects(spark, folder):
+    return routing.bookmark_time_rejects(_responses(spark, folder))
+
+
 def twitter_metrics(spark, folder):
     return metrics.twitter_metrics(_responses(spark, folder))
 
@@ -92,7 +106,7 @@ def site_totals_by_host(spark, folder):
 
 
 def scheme_collisions(spark, folder):
-    return metrics.scheme_collisions(metrics.metric_rows(_responses(spark, folder), DOMAIN, dedupe=False))
+    return metrics.scheme_collisions(metrics.metric_rows(_responses(spark, folder), DOMAIN))
 
 
 def error_responses_by_service(spark, folder):
@@ -140,11 +154,11 @@ def approx_distinct_bookmarkers(spark, folder):
 
 
 def stale_latest_responses(spark, folder):
-    return landing.stale_latest_responses(_store(spark, folder), AS_OF_INSTANT)
+    return landing.stale_latest_responses(_ages(spark, folder), AS_OF_INSTANT)
 
 
 def response_age_quantiles(spark, folder):
-    return landing.response_age_quantiles(_store(spark, folder), AS_OF_INSTANT)
+    return landing.response_age_quantiles(_ages(spark, folder), AS_OF_INSTANT)
 
 
 # -- page hits ----------------------------------------------------------------
@@ -197,6 +211,10 @@ def daily_kpi_by_site(spark, folder):
     return timeseries.daily_kpi_by_site(tables.snapshot_lines(prepare(spark), folder))
 
 
+def snapshot_rejects(spark, folder):
+    return timeseries.snapshot_rejects(tables.snapshot_lines(prepare(spark), folder))
+
+
 def kpi_day_over_day(spark, folder):
     return timeseries.kpi_day_over_day(daily_kpi(spark, folder))
 
@@ -237,6 +255,10 @@ def scan_article_catalog(spark, folder):
     return _articles(spark, folder)
 
 
+def catalog_rejects(spark, folder):
+    return refresh.catalog_rejects(tables.article_catalog(prepare(spark), folder))
+
+
 def filter_articles(spark, folder):
     return refresh.filter_articles(_articles(spark, folder))
 
@@ -330,17 +352,24 @@ def land_latest_responses(spark, folder):
     return landing.land_latest_responses(responses.filter(F.col("seq") >= cut), root)
 
 
+def last_good_store_job(spark, folder):
+    """The newest successful response of each object, written partitioned by
+    service to a new store and read back."""
+    log = tables.read_table(spark, folder, "responses", *landing.STORE_COLUMNS)
+    good = landing.last_good_responses(log, tables.read_table(spark, folder, "response_status", "seq", "status"))
+    path = fresh_dir(spark, "last-good") + "/store"
+    good.write.partitionBy("service").parquet(path)
+    return spark.read.schema(good.schema).parquet(path).select(*good.columns)
+
+
 def incremental_summary_merge(spark, folder):
     """Summary state folded from the older half of the log, then from the
-    newer half in two folds, one of them folded twice."""
+    newer half."""
     responses = _responses(spark, folder)
     root = fresh_dir(spark, "summary-state")
-    lo, mid = responses.agg(F.percentile_approx("seq", [0.5, 0.75])).first()[0]
-    parts = [responses.filter(F.col("seq") < lo),
-             responses.filter((F.col("seq") >= lo) & (F.col("seq") < mid)),
-             responses.filter(F.col("seq") >= mid)]
-    for version, part in enumerate(parts + [parts[1]], start=1):
-        stream_jobs.fold_summary(root, part, DOMAIN, version)
+    cut = tables.read_table(spark, folder, "responses", "seq").agg(F.percentile_approx("seq", 0.5)).first()[0]
+    for name, part in (("older", F.col("seq") < cut), ("newer", F.col("seq") >= cut)):
+        stream_jobs.fold_summary(root, responses.filter(part), DOMAIN, name)
     return stream_jobs.read_summary(spark, root)
 
 

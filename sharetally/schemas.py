@@ -81,7 +81,3 @@ def conform(df: DataFrame, table: str | T.StructType,
     rows = shaped.filter(ok)
     rejects = shaped.filter(~ok).withColumn("reason", F.concat(F.lit("required column is null: "), missing))
     return rows, rejects
-
-
-def null_counters(names=COUNTERS) -> list[Column]:
-    return [F.lit(None).cast("bigint").alias(c) for c in names]

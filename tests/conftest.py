@@ -6,16 +6,17 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import os
 
 import pytest
 from pyspark.sql import SparkSession
 
+import sharetally
 from sharetally.session import prepare
 
-RESPONSE_SCHEMA = "seq bigint, service string, url string, fetched_at timestamp, object_key string, body string"
+# Spark's Python workers import the library too
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(sharetally.__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
 
 
 @pytest.fixture(scope="session")
@@ -48,23 +49,3 @@ def sf_small(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf_tiny(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
-
-
-def body(obj) -> str:
-    return obj if isinstance(obj, str) else json.dumps(obj, ensure_ascii=False)
-
-
-def responses_df(spark, records):
-    """A response log from ``(seq, service, url, body)`` tuples, one minute
-    apart in ``seq`` order."""
-    base = dt.datetime(2024, 11, 1)
-    rows = [(seq, service, url, base + dt.timedelta(minutes=seq), f"share-count/service={service}/{seq}",
-             body(b)) for seq, service, url, b in records]
-    return spark.createDataFrame(rows, RESPONSE_SCHEMA)
-
-
-def as_dicts(df, order=None):
-    rows = [r.asDict(recursive=True) for r in df.collect()]
-    if order:
-        rows.sort(key=lambda r: tuple("" if r[k] is None else str(r[k]) for k in order))
-    return rows

@@ -2,7 +2,7 @@
 
 from sharetally.operators import details, metrics, routing
 
-from conftest import responses_df
+from response_logs import responses_df
 
 U = "https://example.com/entry/9"
 K = "://example.com/entry/9"
@@ -57,7 +57,7 @@ def test_facebook_null_and_absent(spark):
 
 
 def test_comments_counted_and_listed(spark):
-    marks = [{"user": f"u{i}", "comment": c, "timestamp": "2020/02/25 13:56", "tags": []}
+    marks = [{"user": f"u{i}", "comment": c, "timestamp": "2022/11/03 07:45", "tags": []}
              for i, c in enumerate(["", None, " ", "x"])]
     log = responses_df(spark, [(1, "hatena", U, {"eid": "1", "count": "9", "url": U + "?x", "requested_url": U,
                                                  "bookmarks": marks})])
@@ -98,7 +98,7 @@ def test_broken_bodies_are_rejected(spark):
     log = responses_df(spark, [
         (1, "twitter", U, '{"url": "x", "count": 1, "likes"'),
         (2, "hatena", U, {"eid": "1", "count": "1", "requested_url": U,
-                          "bookmarks": [{"user": "u", "comment": "", "timestamp": "2020/02/30 13:56"}]}),
+                          "bookmarks": [{"user": "u", "comment": "", "timestamp": "2022/02/30 07:45"}]}),
         (3, "twitter", U, "<html>502 Bad Gateway</html>"),
     ])
     assert {r.seq for r in routing.reject_records(log).collect()} == {1, 2, 3}

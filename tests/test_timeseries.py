@@ -4,16 +4,16 @@ import json
 
 from sharetally.operators import timeseries
 
-from conftest import as_dicts
+from response_logs import as_dicts
 
 SITE = "https://example.com"
 SOCIAL = ("twitter_shared", "twitter_likes", "pocket_count", "hatena_bookmark", "hatena_comments",
           "hatena_star", "hatena_colorstar", "facebook_share")
-GOLDEN = [
-    ("2020-04-13", 50, 199, (170, 26, 160, 70, 9, 30, 0, 19)),
-    ("2020-04-14", 50, 200, (180, 27, 170, 80, 9, 35, 0, 19)),
-    ("2020-04-15", 50, 200, (190, 28, 180, 90, 9, 40, 0, 19)),
-    ("2020-04-16", 51, 201, (200, 30, 200, 100, 10, 50, 0, 20)),
+SERIES = [  # made up for the test
+    ("2023-09-28", 71, 312, (44, 9, 121, 58, 6, 17, 2, 31)),
+    ("2023-09-29", 73, 312, (47, 9, 125, 61, 6, 21, 2, 33)),
+    ("2023-09-30", 72, 313, (52, 12, 131, 67, 8, 22, 3, 33)),
+    ("2023-10-01", 75, 315, (60, 14, 140, 70, 8, 29, 3, 38)),
 ]
 
 
@@ -23,43 +23,43 @@ def lines_df(spark, records):
     return spark.createDataFrame(rows, "seq bigint, object_key string, line string")
 
 
-def golden_lines():
+def series_lines():
     out = []
-    for date, subs, entries, social in GOLDEN:
+    for date, subs, entries, social in SERIES:
         out.append({"date": date, "url": SITE, "subscribers": subs, "entries": entries, "service": "hatenastatus"})
         out.append({"date": date, **{k: str(v) for k, v in zip(SOCIAL, social)}})
     return out
 
 
-def test_golden_series(spark):
-    got = as_dicts(timeseries.daily_kpi(lines_df(spark, golden_lines())), ["date"])
-    assert [str(r["date"]) for r in got] == [g[0] for g in GOLDEN]
-    for row, (_, subs, entries, social) in zip(got, GOLDEN):
+def test_series_series(spark):
+    got = as_dicts(timeseries.daily_kpi(lines_df(spark, series_lines())), ["date"])
+    assert [str(r["date"]) for r in got] == [g[0] for g in SERIES]
+    for row, (_, subs, entries, social) in zip(got, SERIES):
         assert row["url"] == SITE
         assert (row["subscribers"], row["entries"]) == (subs, entries)
         assert tuple(row[k] for k in SOCIAL) == social
         assert row["analytics_total"] is None
-    assert "service" not in timeseries.daily_kpi(lines_df(spark, golden_lines())).columns
+    assert "service" not in timeseries.daily_kpi(lines_df(spark, series_lines())).columns
 
 
 def test_absent_keeps_earlier_null_overrides(spark):
-    records = [{"date": "2020-04-13", "twitter_shared": 1, "pocket_count": 2},
-               {"date": "2020-04-13", "twitter_shared": None},
-               {"date": "2020-04-14", "pocket_count": "3"},
-               "null", "", '{"date": "2020-04-15", "pocket_count": 4',
+    records = [{"date": "2023-11-06", "twitter_shared": 1, "pocket_count": 2},
+               {"date": "2023-11-06", "twitter_shared": None},
+               {"date": "2023-11-07", "pocket_count": "3"},
+               "null", "", '{"date": "2023-11-08", "pocket_count": 4',
                {"date": "2020-02-30", "pocket_count": 9}]
     got = {str(r["date"]): r for r in as_dicts(timeseries.daily_kpi(lines_df(spark, records)))}
-    assert set(got) == {"2020-04-13", "2020-04-14"}
-    assert got["2020-04-13"]["twitter_shared"] is None
-    assert got["2020-04-13"]["pocket_count"] == 2
-    assert got["2020-04-14"]["subscribers"] is None and got["2020-04-14"]["pocket_count"] == 3
+    assert set(got) == {"2023-11-06", "2023-11-07"}
+    assert got["2023-11-06"]["twitter_shared"] is None
+    assert got["2023-11-06"]["pocket_count"] == 2
+    assert got["2023-11-07"]["subscribers"] is None and got["2023-11-07"]["pocket_count"] == 3
     rejected = timeseries.snapshot_rejects(lines_df(spark, records)).count()
     assert rejected == 2
 
 
 def test_by_site_keeps_sites_apart(spark):
-    records = [{"date": "2020-04-13", "url": "https://a.blogs.example", "subscribers": 5},
-               {"date": "2020-04-13", "url": "https://b.blogs.example", "subscribers": 7}]
+    records = [{"date": "2023-11-06", "url": "https://a.blogs.example", "subscribers": 5},
+               {"date": "2023-11-06", "url": "https://b.blogs.example", "subscribers": 7}]
     merged = timeseries.daily_kpi(lines_df(spark, records)).collect()
     assert len(merged) == 1 and merged[0].subscribers == 7
     by_site = {r.url: r.subscribers for r in timeseries.daily_kpi_by_site(lines_df(spark, records)).collect()}
