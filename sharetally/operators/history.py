@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sharetally.functions.times import utc_date
 from sharetally.operators import metrics
-from sharetally.operators.ranking import top_k_per_group
+from sharetally.operators.ranking import global_rank, top_k_per_group
 from sharetally.schemas import COUNTERS
 
 LEVEL_KEYS = ["hier_part", "service", "metric", "day"]
@@ -41,3 +41,59 @@ def top_articles_per_counter(summary: DataFrame, k: int = 10) -> DataFrame:
     top = top_k_per_group(long, ["counter"], [F.col("value").desc(), F.col("hier_part").asc()],
                           k, spread=["hier_part"], rank_col="rank")
     return top.select("counter", "rank", "hier_part", "value")
+
+
+def response_versions(responses: DataFrame) -> DataFrame:
+    """The dated versions of each stored object: runs of neighbouring
+    responses (by ``fetched_at``, then ``seq``) with the same body.
+
+    Rows: ``object_key, first_seq, service, url, valid_from, valid_to, fetches,
+    body``; ``valid_to`` is NULL for an object's newest version.  A replayed
+    ``seq`` counts once.  Neighbours are found by joining on their place in one
+    order of all responses, so the responses of one busy object are shared out
+    among tasks; only digests of bodies are sorted.
+    """
+    log = responses.select("seq", "object_key", "fetched_at", F.sha2("body", 256).alias("digest")).dropDuplicates(["seq"])
+    placed = global_rank(log, [F.col("object_key"), F.col("fetched_at"), F.col("seq")], "place")
+    before = placed.select((F.col("place") + 1).alias("place"), F.col("object_key").alias("_key"),
+                           F.col("digest").alias("_digest"), F.lit(True).alias("_any"))
+    same = (F.col("_any").isNotNull() & F.col("_key").eqNullSafe(F.col("object_key"))
+            & F.col("_digest").eqNullSafe(F.col("digest")))
+    starts = placed.join(before, "place", "left").filter(~same).select("seq", "object_key", "fetched_at", "place")
+    numbered = global_rank(starts, [F.col("place")], "version")
+    after = numbered.select((F.col("version") - 1).alias("version"), F.col("object_key").alias("_key"),
+                            F.col("fetched_at").alias("_from"), F.col("place").alias("_place"))
+    versions = numbered.join(after, "version", "left").select(
+        "seq", F.col("fetched_at").alias("valid_from"),
+        F.when(F.col("_key").eqNullSafe(F.col("object_key")), F.col("_from")).alias("valid_to"),
+        (F.coalesce("_place", F.lit(placed.count())) - F.col("place")).alias("fetches"))
+    bodies = responses.select("seq", "object_key", "service", "url", "body")
+    return versions.join(bodies, "seq").dropDuplicates(["seq"]).select(
+        "object_key", F.col("seq").alias("first_seq"), "service", "url", "valid_from", "valid_to", "fetches", "body")
+
+
+def totals_history(responses: DataFrame, domain: str, site_url: str) -> DataFrame:
+    """Site totals as they stood at the end of each UTC day, from the first
+    fetch to the last, days without fetches included.
+
+    A day changes an article's counter if it brings a record with a greater
+    ``seq`` than all days before.  Those changes are added up by day and then
+    over the days, so no day reads the log again.
+    """
+    rows = metrics.metric_rows(responses, domain, carry=("fetched_at",)).filter(F.col("hier_part").isNotNull())
+    daily = rows.groupBy("hier_part", F.concat("service", F.lit("_"), "metric").alias("counter"),
+                         utc_date(F.col("fetched_at")).alias("date")).agg(F.max(F.struct("seq", "value")).alias("last"))
+    series = Window.partitionBy("hier_part", "counter").orderBy("date")
+    level = daily.withColumn("level", F.max("last").over(series)["value"])
+    before = F.lag("level").over(series)
+    changes = level.select(
+        "date", "counter", (F.coalesce("level", F.lit(0)) - F.coalesce(before, F.lit(0))).alias("change"),
+        (F.col("level").isNotNull().cast("int") - before.isNotNull().cast("int")).alias("known"))
+    by_day = changes.groupBy("date").agg(
+        *[F.sum(F.when(F.col("counter") == c, F.col("change"))).alias(c) for c in COUNTERS],
+        *[F.sum(F.when(F.col("counter") == c, F.col("known"))).alias(c + "__known") for c in COUNTERS])
+    span = responses.agg(utc_date(F.min("fetched_at")).alias("lo"), utc_date(F.max("fetched_at")).alias("hi"))
+    days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
+    so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)  # one row per calendar day
+    return days.join(by_day, "date", "left").select("date", F.lit(site_url).alias("url"), *[
+        F.when(F.sum(c + "__known").over(so_far) > 0, F.sum(c).over(so_far)).cast("bigint").alias(c) for c in COUNTERS])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sharetally.operators import details, landing, metrics, routing
 from sharetally.schemas import conform
 from sharetally.session import prepare, work_root
-from sharetally.sources import sinks, tables
+from sharetally.sources import payloads, sinks, tables
 
 TEXT_SUFFIXES = {"bookmark": "-bookmarks", "comment": "-comments", "tag": "-tag",
                  "star": "-star", "row": "-row", "summary": "-summary"}
@@ -67,7 +67,25 @@ def engagement_job(spark: SparkSession, input_folder: str, output_prefix: str, e
     """
     prepare(spark)
     store = landing.latest_responses(tables.responses(spark, input_folder))
-    out = engagement_tables(store, domain)
+    return _write_outputs(spark, engagement_tables(store, domain), output_prefix, env, dataset)
+
+
+def raw_files_engagement_job(spark: SparkSession, pattern: str, output_prefix: str, env: str = "dev",
+                             domain: str = "blog.example.net", dataset: str | None = None,
+                             base_path: str | None = None, by_name: bool = False) -> DataFrame:
+    """Run the job over the payload files that match ``pattern``, each line a
+    record.  Outputs are those of :func:`engagement_job`; unusable lines also
+    carry their file and line number."""
+    prepare(spark)
+    log = payloads.scan_raw_payloads(spark, pattern, base_path, by_name)
+    out = engagement_tables(log, domain)
+    places = payloads.with_line_numbers(log.select("seq", "object_key"))
+    out["rejects"] = out["rejects"].join(places, "seq").select("object_key", "line_no", "body", "reason")
+    return _write_outputs(spark, out, output_prefix, env, dataset)
+
+
+def _write_outputs(spark: SparkSession, out: dict[str, DataFrame], output_prefix: str, env: str,
+                   dataset: str | None) -> DataFrame:
     sinks.write_json_lines(out["rejects"], output_prefix + "-rejects")
     sinks.write_json_lines(out["conform_rejects"], output_prefix + "-table-rejects")
     if env == "prod":

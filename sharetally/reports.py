@@ -16,6 +16,7 @@ from sharetally.operators import (details, forecast, history, landing, messages,
                                   routing, timeseries)
 from sharetally.plans import daily_kpi as daily_kpi_plan
 from sharetally.plans import engagement as engagement_plan
+from sharetally.plans import history as history_plan
 from sharetally.plans import refresh as refresh_plan
 from sharetally.session import fresh_dir, prepare
 from sharetally.sources import tables
@@ -341,6 +342,18 @@ def daily_kpi_job(spark, folder):
     return daily_kpi_plan.daily_kpi_job(spark, folder, fresh_dir(spark, "daily-kpi") + "/out", env="prod")
 
 
+def response_history_job(spark, folder):
+    return history_plan.response_history_job(spark, folder, fresh_dir(spark, "response-history") + "/versions")
+
+
+def totals_history_job(spark, folder):
+    return history_plan.totals_history_job(spark, folder, fresh_dir(spark, "totals-history") + "/totals", SITE_URL, DOMAIN)
+
+
+def recollect_requests_job(spark, folder):
+    return refresh_plan.recollect_requests_job(spark, folder, fresh_dir(spark, "recollect") + "/out", AS_OF_INSTANT)
+
+
 def land_latest_responses(spark, folder):
     """The store built in two upserts (older and newer half of the log by
     seq), then a rerun of the second; equal to one run over everything."""

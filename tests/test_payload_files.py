@@ -5,7 +5,8 @@ import os
 import time
 
 from sharetally.operators import metrics
-from sharetally.sources.payloads import scan_raw_payloads
+from sharetally.plans import daily_kpi, engagement
+from sharetally.sources.payloads import scan_raw_payloads, with_line_numbers
 
 U1, U2 = "https://example.com/entry/1", "https://example.com/entry/2"
 
@@ -38,3 +39,40 @@ def test_files_to_summary(spark, tmp_path):
     summary = {r.hier_part: r for r in metrics.article_summary(log, "example.com").collect()}
     assert summary["://example.com/entry/1"].pocket_count == 12
     assert summary["://example.com/entry/2"].twitter_shared == 6
+
+
+def test_lines_are_numbered_as_stored(spark, tmp_path):
+    root = str(tmp_path / "files")
+    put(root, "twitter", "2", " a \r\n\r\n b\n")
+    put(root, "pocket", "1", "x\ny")
+    put(root, "pocket", "3", "")
+    log = with_line_numbers(scan_raw_payloads(spark, root + "/service=*/*", root, by_name=True))
+    found = [(r["object_key"], r["line_no"], r["body"]) for r in log.orderBy("seq").collect()]
+    assert found == [("service=pocket/1", 0, "x"), ("service=pocket/1", 1, "y"), ("service=twitter/2", 0, " a "),
+                     ("service=twitter/2", 1, ""), ("service=twitter/2", 2, " b")]
+
+
+def test_jobs_over_files(spark, tmp_path):
+    root, out = str(tmp_path / "stored"), str(tmp_path / "out")
+    put(root + "/counts", "twitter", "1", json.dumps({"url": U1, "count": 3, "likes": 1}) + "\n{broken\n")
+    put(root + "/counts", "twitter", "2", json.dumps({"url": U1, "count": 4, "likes": None}))
+    put(root + "/counts", "pocket", "3", json.dumps({"url": U2, "count": "9"}))
+    put(root + "/series", "site", "1", '{"date": "2024-11-29", "subscribers": 5}\n{"date": "soon"}\n'
+        '{"date": "2024-11-30", "subscribers": 6, "twitter_shared": 1}')
+    for env in ("dev", "prod", "prod"):  # a rerun changes nothing
+        rows = engagement.raw_files_engagement_job(spark, root + "/counts/service=*/*", out, env, "example.com", base_path=root, by_name=True)
+        summary = {r["hier_part"]: r for r in rows.collect()}
+        assert len(summary) == 2 and summary["://example.com/entry/1"]["twitter_shared"] == 4
+        assert summary["://example.com/entry/2"]["pocket_count"] == 9
+        reject, = spark.read.json(out + "-rejects").collect()
+        assert (reject["object_key"], reject["line_no"], reject["body"]) == ("counts/service=twitter/1", 1, "{broken")
+    assert spark.read.parquet(out + "-tables/row").count() == 5
+    assert spark.read.json(out + "-row").count() == 5
+    for env in ("dev", "prod"):
+        rows = daily_kpi.nightly_kpi_job(spark, root + "/counts/service=*/*", root + "/series/service=*/*", out + "-kpi",
+                                         "2024-11-30", "https://example.com", env, "example.com", base_path=root, by_name=True)
+        found = {str(r["date"]): (r["url"], r["subscribers"], r["twitter_shared"], r["pocket_count"]) for r in rows.collect()}
+        assert found == {"2024-11-29": (None, 5, None, None), "2024-11-30": ("https://example.com", 6, 4, 9)}
+        reject, = spark.read.json(out + "-kpi-rejects").collect()
+        assert (reject["line_no"], reject["reason"]) == (1, "date")
+        assert spark.read.parquet(out + "-kpi-totals").count() == 1
