@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetally.llm.components import connected_components
-from sharetally.llm.staging import chunks, raw_texts, slices, staged
+from sharetally.llm.staging import chunks, likely_members, raw_texts, slices, staged
 from sharetally.llm.words import find_words, hash_words, mix
 
 SHINGLE_WORDS = 5
@@ -42,7 +42,6 @@ MIN_SHARED = 4
 FREQUENT_SHINGLES = 1 << 17  # so many get their place in the common order; it affects speed, never results
 BUCKET_TOKENS = 500_000
 BLOCK_TOKENS = 100_000
-FILTER_BITS = 1 << 23
 _CHUNK_BYTES = 2 << 20
 
 
@@ -231,26 +230,13 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([u for _, u in found], pa.int64())], names=["a", "b", "least", "common", "united"])
 
 
-def _at_least(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is one of ``wanted``, and a few others.
-
-    The keys wanted are told by a bitmap over their hashes.  It has a fixed
-    size and is broadcast, so rows are filtered where they lie and no others are
-    shuffled later."""
-    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    bits = wanted.select(slot.alias("_slot")).groupBy(F.expr("_slot div 64").alias("_word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(_slot % 64)))").alias("_bits"))
-    return rows.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64")).join(F.broadcast(bits), "_word").where(
-        "getbit(_bits, int(_slot % 64)) = 1").select(*rows.columns)
-
-
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``a, b, least, common, united`` for the pairs ``a, b, least`` that are at
     least as similar as that; the rest is left out."""
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("doc").alias(side), F.col("n").alias(f"n_{side}"), F.col("profile").alias(f"profile_{side}")), side)
     left = staged(pairs.mapInArrow(_may_reach, "a bigint, b bigint, least double"), "possible-pairs")
-    whole = _at_least(sets.select("doc", "shingles"), "doc", left.select(F.explode(F.array("a", "b")).alias("doc")))
+    whole = likely_members(sets.select("doc", "shingles"), "doc", left.select(F.explode(F.array("a", "b")).alias("doc")))
     for side in "ab":
         left = left.join(whole.select(F.col("doc").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     return left.mapInArrow(_similarity, "a bigint, b bigint, least double, common bigint, united bigint").where(
@@ -336,7 +322,7 @@ def _find_links(rows: DataFrame, described: DataFrame, frequent: np.ndarray, per
     small = staged(tokens.groupBy("doc").agg(F.count("*").alias("shared")).join(small, "doc").where(
         F.col("shared") >= _needed("n", percent)), "set-sizes")
     tokens = tokens.join(small.select("doc"), "doc", "left_semi")
-    sets = staged(_at_least(rows, "doc_id", small).select("text").mapInArrow(
+    sets = staged(likely_members(rows, "doc_id", small).select("text").mapInArrow(
         _whole_sets, "doc bigint, n bigint, profile binary, shingles binary"), "whole-sets")
 
     link = percent / 100
@@ -366,7 +352,7 @@ def _find_links(rows: DataFrame, described: DataFrame, frequent: np.ndarray, per
         small.select("doc", "n"), "doc").unionByName(members.where("NOT linked").select("doc", "group", F.lit(True).alias("all"), "n"))
     asked = staged(asked.withColumn("linked", F.lit(False)), "group-queries")
     opened = members.join(asked.select("group").distinct(), "group", "left_semi")
-    sets = _at_least(sets.select("doc", "shingles"), "doc", asked.select("doc").unionByName(opened.select("doc")))
+    sets = likely_members(sets.select("doc", "shingles"), "doc", asked.select("doc").unionByName(opened.select("doc")))
     blocks = _blocks(asked, ["group", "all"], sets, "asked").join(_blocks(
         opened.withColumn("rest", ~F.col("linked")), ["group", "rest"], sets, "members"), "group").where("all OR rest")
     inside = blocks.select("asked", "members").mapInArrow(_open_groups(percent), "a bigint, b bigint")

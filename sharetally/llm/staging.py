@@ -6,9 +6,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sharetally.session import fresh_dir
 
+FILTER_BITS = 1 << 23
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and return it as read back.
@@ -20,6 +23,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_members(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is one of ``wanted``, and a few others.
+
+    The keys wanted are told by a bitmap over their hashes.  It has a fixed
+    size and is broadcast, so rows are filtered where they lie and no others are
+    shuffled later."""
+    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bits = wanted.select(slot.alias("_slot")).groupBy(F.expr("_slot div 64").alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(_slot % 64)))").alias("_bits"))
+    return rows.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64")).join(F.broadcast(bits), "_word").where(
+        "getbit(_bits, int(_slot % 64)) = 1").select(*rows.columns)
+
+
 def raw_texts(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a string column; null becomes empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
