@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetally.llm.components import connected_components
-from sharetally.llm.staging import chunks, likely_members, raw_texts, slices, staged
+from sharetally.llm.staging import chunks, likely_members, only_ids, raw_texts, slices, staged
 from sharetally.llm.words import find_words, hash_words, mix
 
 SHINGLE_WORDS = 5
@@ -381,5 +381,5 @@ def near_duplicate_groups(documents: DataFrame, percent: int = MIN_PERCENT) -> D
 def drop_near_duplicates(documents: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """One document of each component, the one with the smallest ``doc_id``,
     with all columns; documents without words all stay."""
-    kept = near_duplicate_groups(documents, percent).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    return documents.join(kept, F.col("doc_id").cast("bigint").eqNullSafe(F.col("_kept_id")), "left_semi")
+    kept = near_duplicate_groups(documents, percent).where("doc_id <=> component_id")
+    return only_ids(documents, "doc_id", kept)

@@ -23,6 +23,19 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def only_ids(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose integer ``key`` is also in ``wanted``; null matches null.
+
+    The ids wanted are stored first, 64 to a row.  So Spark knows how large they
+    really are and broadcasts them while they are small: rows with long texts
+    then stay where they lie.  Larger tables of ids are joined by a shuffle."""
+    own = F.col(key).cast("bigint")
+    packed = staged(wanted.select(own.alias("_id")).groupBy(F.shiftright("_id", 6).alias("_id_word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(_id & 63)))").alias("_id_bits")), "packed-ids")
+    has_bit = F.getbit("_id_bits", own.bitwiseAND(63).cast("int")) == 1
+    return rows.join(packed, F.shiftright(own, 6).eqNullSafe(F.col("_id_word")) & (own.isNull() | has_bit), "left_semi")
+
+
 def likely_members(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows whose ``key`` is one of ``wanted``, and a few others.
 
