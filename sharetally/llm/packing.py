@@ -5,16 +5,16 @@ position on a Hilbert curve puts documents with similar words near each other.
 Documents are range-sorted by that position and packed in this order, so the
 pieces that share a sequence come from neighbours on the curve.
 
-A document's full-length stretches are sequences of their own.  Only the rest
-of each document, shorter than a sequence, is joined with its neighbours', so
-only those ids are shuffled.  What is left over at the end of a partition is
-cut into sequences whose lengths are powers of two, which need no padding.
+A document's full-length stretches are sequences of their own and are finished
+where the document is tokenised.  Only the rest of each document, shorter than
+a sequence, is joined with its neighbours', so only those ids are shuffled.
+What is left over at the end of a partition is cut into sequences whose lengths
+are powers of two, which need no padding.
 """
 
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +31,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 DIMENSIONS = 4
 BITS = 15  # for each dimension: positions on the curve fit a long
+_FULL = 1 << 62  # ids of sequences that one document fills start here, above those of joined ones
 
 
 @lru_cache(maxsize=2)
@@ -81,32 +82,35 @@ def curve_position(sums: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 _TOKENS = pa.schema([("doc_id", pa.int64()), ("curve", pa.int64()), ("doc_tokens", pa.int64()),
-                     ("full_crc32", pa.list_(pa.int64())), ("rest", pa.binary())])
+                     ("first_sequence", pa.int64()), ("full", pa.list_(pa.binary())), ("rest", pa.binary())])
 
 
 def _tokenise(path: str, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(path)
         directions = _directions(encode.n_vocab)
+        next_id = _FULL + (TaskContext.get().partitionId() << 40)
         for batch in batches:
-            doc_ids, counts, full, rests, sums = [], [], [], [], []
+            doc_ids, counts, sequences, full, rests, sums = [], [], [], [], [], []
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                 ids = np.array([*encode.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], "<u4")
                 cut = len(ids) // length * length
                 doc_ids.append(doc_id.as_py())
                 counts.append(len(ids))
-                full.append([zlib.crc32(ids[at:at + length]) for at in range(0, cut, length)])
+                sequences.append(next_id)
+                next_id += cut // length
+                full.append([ids[at:at + length].tobytes() for at in range(0, cut, length)])
                 rests.append(ids[cut:].tobytes())
                 sums.append(directions[ids].sum(axis=0))
             curve = curve_position(np.array(sums).reshape(-1, DIMENSIONS), np.array(counts))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(
-                (doc_ids, curve, counts, full, rests), _TOKENS)], schema=_TOKENS)
+                (doc_ids, curve, counts, sequences, full, rests), _TOKENS)], schema=_TOKENS)
 
     return run
 
 
 _PIECES = pa.schema([(name, pa.int64()) for name in
-                     ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]
+                     ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
                     + [("ids", pa.binary())])
 
 
@@ -119,10 +123,6 @@ class _Packer:
         self.filled = 0
         self.rows: list[tuple] = []
 
-    def full(self, doc_id, start: int, crc: int, doc_tokens: int) -> None:
-        self.rows.append((doc_id, start, self.length, crc, doc_tokens, self.next_id, 0, None))
-        self.next_id += 1
-
     def add(self, doc_id, start: int, ids: bytes, doc_tokens: int) -> None:
         while ids:
             part = ids[:4 * (self.length - self.filled)]
@@ -136,7 +136,7 @@ class _Packer:
     def close(self) -> None:
         offset = 0
         for doc_id, start, ids, doc_tokens in self.open:
-            self.rows.append((doc_id, start, len(ids) // 4, zlib.crc32(ids), doc_tokens, self.next_id, offset, ids))
+            self.rows.append((doc_id, start, len(ids) // 4, doc_tokens, self.next_id, offset, ids))
             offset += len(ids) // 4
         self.next_id += 1
         self.open, self.filled = [], 0
@@ -172,11 +172,8 @@ def _pack(length: int):
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PIECES)], schema=_PIECES)
 
         for batch in batches:
-            for doc_id, doc_tokens, full, rest in zip(*(batch.column(n).to_pylist() for n in
-                                                        ("doc_id", "doc_tokens", "full_crc32", "rest"))):
-                for number, crc in enumerate(full):
-                    packer.full(doc_id, number * length, crc, doc_tokens)
-                packer.add(doc_id, len(full) * length, rest, doc_tokens)
+            for doc_id, doc_tokens, rest in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "doc_tokens", "rest"))):
+                packer.add(doc_id, doc_tokens - len(rest) // 4, rest, doc_tokens)
             yield emit()
         packer.finish()
         yield emit()
@@ -190,17 +187,20 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = SEQU
     One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens,
     sequence_id, offset, ids``.  ``start`` counts the document's ids before the
     piece, ``offset`` the sequence's; ``ids`` holds the piece's ids (unsigned
-    32-bit, little-endian) and is null for a piece that fills a sequence alone,
-    whose ids its document gives again at ``start``.  Each document ends with
-    the id 0, so an empty or null text still has one piece.  A repeated row is
-    packed each time it is given; a null ``doc_id`` comes back null.
+    32-bit, little-endian).  Each document ends with the id 0, so an empty or
+    null text still has one piece.  A repeated row is packed each time it is
+    given; a null ``doc_id`` comes back null.
 
     Sequences are full but for the last few of a partition, whose lengths are
     powers of two."""
     tokens = staged(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         _tokenise(tokenizer_path, length),
-        "doc_id bigint, curve bigint, doc_tokens bigint, full_crc32 array<bigint>, rest binary"), "document-tokens")
+        "doc_id bigint, curve bigint, doc_tokens bigint, first_sequence bigint, full array<binary>, rest binary"), "document-tokens")
+    full = tokens.select("doc_id", "doc_tokens", "first_sequence", F.posexplode("full").alias("number", "ids")).select(
+        "doc_id", (F.col("number").cast("bigint") * length).alias("start"), F.lit(length).cast("bigint").alias("length"), "doc_tokens",
+        (F.col("first_sequence") + F.col("number")).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"), "ids")
     order = ["curve", "doc_id", "doc_tokens"]
-    return tokens.repartitionByRange(*order).sortWithinPartitions(*order, "rest").mapInArrow(
-        _pack(length), "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint,"
-                       " sequence_id bigint, offset bigint, ids binary")
+    joined = tokens.select(*order, "rest").repartitionByRange(*order).sortWithinPartitions(*order, "rest").mapInArrow(
+        _pack(length), "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary")
+    return full.unionByName(joined).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids")

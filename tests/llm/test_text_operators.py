@@ -183,7 +183,7 @@ def test_packing_keeps_every_token_once(spark):
         for piece in sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start):
             part = own[at:at + piece.length].tobytes()
             assert (piece.start, piece.ids_crc32, piece.doc_tokens) == (at, zlib.crc32(part), len(own))
-            assert piece.ids in (None, part)
+            assert piece.ids == part  # also where the document fills a sequence alone
             at += piece.length
         assert at == len(own)
     sequences = {}
