@@ -347,7 +347,7 @@ def _find_links(rows: DataFrame, described: DataFrame, frequent: np.ndarray, per
     reach = F.greatest(F.lit(link) - F.col("radius"), F.lit(0.0))
     across = staged(_compare(candidates.select(F.col("doc").alias("a"), F.col("other").alias("b"), reach.alias("least")), sets), "group-candidates")
 
-    asked = across.join(groups.where("size > 1").select(F.col("group").alias("b"), "has_rest"), "b").where(
+    asked = across.join(groups.where("size > 1 OR radius > 0").select(F.col("group").alias("b"), "has_rest"), "b").where(
         ~linked | (F.col("has_rest") == 1)).select(F.col("a").alias("doc"), F.col("b").alias("group"), (~linked).alias("all")).join(
         small.select("doc", "n"), "doc").unionByName(members.where("NOT linked").select("doc", "group", F.lit(True).alias("all"), "n"))
     asked = staged(asked.withColumn("linked", F.lit(False)), "group-queries")

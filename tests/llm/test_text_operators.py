@@ -109,6 +109,26 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     assert {i: r.component_id for i, r in found.items()} == plain_components(sets)
 
 
+def test_near_duplicates_of_a_centre_that_joined_another_group(spark, monkeypatch):
+    """``q`` is like ``a`` only, whose group's centre ``b`` is itself in the group
+    of ``c``.  Who asks whom depends on the hashes, so there are many such families."""
+    monkeypatch.setattr(near_duplicates, "FREQUENT_SHINGLES", 1)  # order by hash, as for most shingles of a large table
+    texts = []
+    for family in range(300):
+        new = iter(f"f{family}n{i}" for i in range(1000))
+        b = [next(new) for _ in range(104)]
+        a = [next(new) for _ in range(32)] + b[32:]
+        c = b[:-31] + [next(new) for _ in range(31)]
+        q = [next(new) for _ in range(6)] + a[6:-8] + [next(new) for _ in range(8)]
+        d = [next(new) for _ in range(50)] + c[50:]
+        texts.append([" ".join(text) for text in (a, b, c, q, d)])
+    expected = {}
+    for family, own in enumerate(texts):
+        expected |= plain_components({5 * family + i: shingles(t) for i, t in enumerate(own)})
+    found = near_duplicates.near_duplicate_groups(table(spark, enumerate(itertools.chain(*texts)))).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
+
+
 def test_near_duplicates_of_odd_rows(spark):
     found = near_duplicates.near_duplicate_groups(table(spark, odd_rows())).collect()
     assert len(found) == len(odd_rows())
