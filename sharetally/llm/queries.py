@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetally.llm import (
-    bpe, exact_dedup, hamming_search, line_dedup, near_duplicates, packing, quality, sharding, toxicity, warc)
+    bpe, exact_dedup, hamming_search, lexical_search, line_dedup, near_duplicates, packing, quality, resampling, sharding,
+    simhash, toxicity, warc)
 from sharetally.llm.vocabulary import tokenizer_file
 from sharetally.sources.tables import read_table
 
@@ -78,3 +79,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one."""
     embeddings = read_table(spark, folder, "embeddings", "vec_id", "embedding")
     return hamming_search.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    index = lexical_search.build_index(read_table(spark, folder, "documents", "doc_id", "text"))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark", "item_id", "text"))
+
+
+def similar_fingerprints_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and its group of documents with similar ones."""
+    return simhash.similar_fingerprints(read_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's weight for resembling the benchmark, and the tenth drawn by it."""
+    return resampling.importance_ranks(read_table(spark, folder, "documents", "doc_id", "text"), read_table(spark, folder, "benchmark", "text"))

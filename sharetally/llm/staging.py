@@ -14,14 +14,19 @@ FILTER_BITS = 1 << 23
 BATCH_BYTES = 16 << 20  # of rows sent to a Python worker at once; the JVM and the worker hold several copies
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to send rows to Python in batches of
+    ``BATCH_BYTES``, so that long texts don't fill an executor's memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and return it as read back.
 
     This cuts the lineage: later steps read the stored rows, which every
-    executor can reach, and never run the steps before again.  From then on the
-    session sends rows to Python in batches of ``BATCH_BYTES``, so long texts
-    don't fill an executor's memory."""
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    executor can reach, and never run the steps before again."""
+    in_small_batches(df)
     path = fresh_dir(df.sparkSession, name) + "/table"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

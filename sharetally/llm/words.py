@@ -7,6 +7,7 @@ import hashlib
 import numpy as np
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+NO_TERM = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])  # ASCII signs; other bytes belong to letters
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _BYTE = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -20,9 +21,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def find_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of each run of bytes other than ASCII white space."""
-    edges = np.diff(np.concatenate(([True], _IS_SPACE[data], [True])).astype(np.int8))
+def find_words(data: np.ndarray, between: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of bytes other than those ``between`` marks
+    (by default ASCII white space)."""
+    edges = np.diff(np.concatenate(([True], between[data], [True])).astype(np.int8))
     return np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
 
 
