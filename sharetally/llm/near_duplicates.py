@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sharetally.llm.components import connected_components
-from sharetally.llm.staging import chunks, likely_members, only_ids, raw_texts, slices, staged
+from sharetally.llm.staging import chunks, in_small_batches, likely_members, only_ids, raw_texts, slices, staged
 from sharetally.llm.words import find_words, hash_words, mix
 
 SHINGLE_WORDS = 5
@@ -42,7 +42,8 @@ MIN_SHARED = 4
 FREQUENT_SHINGLES = 1 << 17  # so many get their place in the common order; it affects speed, never results
 BUCKET_TOKENS = 500_000
 BLOCK_TOKENS = 100_000
-_CHUNK_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20  # of texts or sets in a Python worker at once; the work on them takes many times that
+_CHUNK_BYTES = 1 << 20
 
 
 def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -98,7 +99,7 @@ def most_overlap(a: bytes, b: bytes) -> int:
 
 def _count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles that several different texts of one batch share."""
-    for batch in slices(batches, "text", 16 << 20):
+    for batch in slices(batches, "text", SLICE_BYTES):
         sets = {set_number(s): s for s in shingle_sets(raw_texts(batch.column("text")))}
         found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
         many = counts > 1
@@ -120,7 +121,7 @@ def _describe(frequent: np.ndarray, percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             sizes, numbers, firsts = [], [], []
             for shingles in shingle_sets(raw_texts(batch.column("text"))):
                 number = set_number(shingles)
@@ -176,7 +177,7 @@ def _find_shared(table: pa.Table) -> pa.Table:
 
 def _keep_frequent(frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "first"):
+        for batch in slices(batches, "first", SLICE_BYTES):
             tokens, docs = _tokens_of(batch)
             keep = np.isin(tokens, frequent)
             yield pa.RecordBatch.from_arrays([pa.array(tokens[keep].view(np.int64)), pa.array(docs[keep])], names=["token", "doc"])
@@ -219,7 +220,7 @@ def _may_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "set_a"):
+    for batch in slices(batches, "set_a", SLICE_BYTES):
         found = []
         for a, b in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist()):
             x, y = np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")
@@ -245,7 +246,7 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set[int] = set()
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE_BYTES):
         found = {set_number(s): s for s in shingle_sets(raw_texts(batch.column("text")))}
         new = [s for number, s in found.items() if number not in seen]
         seen |= found.keys()
@@ -366,7 +367,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = MIN_PERCENT) -> D
     itself included.  A text without words has no shingles and no links.  Rows
     with equal sets are linked whatever their ids, so repeated rows stay and are
     linked; a null ``doc_id`` links too but is never a component's id."""
-    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    rows = in_small_batches(documents, SLICE_BYTES).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     frequent = _frequent_shingles(rows)
     described = staged(rows.mapInArrow(_describe(frequent, percent), "doc_id bigint, n_shingles bigint, doc bigint, first binary"), "shingle-sets")
     found = connected_components(_find_links(rows, described, frequent, percent))

@@ -14,10 +14,14 @@ FILTER_BITS = 1 << 23
 BATCH_BYTES = 16 << 20  # of rows sent to a Python worker at once; the JVM and the worker hold several copies
 
 
-def in_small_batches(df: DataFrame) -> DataFrame:
-    """``df``, with its session set to send rows to Python in batches of
-    ``BATCH_BYTES``, so that long texts don't fill an executor's memory."""
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+def in_small_batches(df: DataFrame, most_bytes: int = BATCH_BYTES) -> DataFrame:
+    """``df``, with its session set to send rows to Python in batches of at most
+    ``most_bytes``, so that long texts don't fill an executor's memory.  A lower
+    limit that the session has already stays."""
+    key, conf = "spark.sql.execution.arrow.maxBytesPerBatch", df.sparkSession.conf
+    now = conf.get(key)
+    if not now.isdigit() or int(now) > most_bytes:  # Spark's default has a unit
+        conf.set(key, most_bytes)
     return df
 
 
