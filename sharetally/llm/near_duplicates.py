@@ -40,6 +40,7 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 MIN_SHARED = 4
 FREQUENT_SHINGLES = 1 << 17  # so many get their place in the common order; it affects speed, never results
+COUNTED_SHINGLES = 1 << 22  # how many a task counts at once to find them
 BUCKET_TOKENS = 500_000
 BLOCK_TOKENS = 100_000
 SLICE_BYTES = 4 << 20  # of texts or sets in a Python worker at once; the work on them takes many times that
@@ -98,12 +99,26 @@ def most_overlap(a: bytes, b: bytes) -> int:
 # ---- the sets of all documents ---------------------------------------------------
 
 def _count_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that several different texts of one batch share."""
+    """Shingles that several of the different texts counted together share."""
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        tokens = np.concatenate([np.zeros(0, np.uint64), *sets])
+        tokens.sort()
+        found, counts = np.unique(tokens[1:][tokens[1:] == tokens[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts + 1)], names=["token", "n"])
+
+    sets: list[np.ndarray] = []
+    seen: set[int] = set()
+    size = 0
     for batch in slices(batches, "text", SLICE_BYTES):
-        sets = {set_number(s): s for s in shingle_sets(raw_texts(batch.column("text")))}
-        found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
-        many = counts > 1
-        yield pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(counts[many])], names=["token", "n"])
+        for shingles in shingle_sets(raw_texts(batch.column("text"))):
+            if (number := set_number(shingles)) not in seen:
+                seen.add(number)
+                sets.append(shingles)
+                size += len(shingles)
+        if size >= COUNTED_SHINGLES:
+            yield counted(sets)
+            sets, size = [], 0
+    yield counted(sets)
 
 
 def _frequent_shingles(rows: DataFrame) -> np.ndarray:
