@@ -21,9 +21,12 @@ from sharetally.functions.numbers import decimal_text_to_long, leading_integer
 from sharetally.functions.times import iso_utc_instant, utc_date, utc_instant_literal
 from sharetally.functions.urls import hier_part
 from sharetally.operators import routing
-from sharetally.sources import store
+from sharetally.session import work_root
+from sharetally.sources import parted
 
 STORE_COLUMNS = ("object_key", "service", "url", "fetched_at", "seq", "body")
+STORE_KEY = ["object_key"]
+_STORE_SCHEMA = "object_key string, service string, url string, fetched_at timestamp, seq bigint, body string"
 MAX_AGE = dt.timedelta(days=2)
 
 
@@ -44,25 +47,34 @@ def latest_responses(responses: DataFrame, columns: Sequence[str] = STORE_COLUMN
     return latest_per_key(responses, "object_key", ["fetched_at", "seq"], columns)
 
 
-def land_latest_responses(responses: DataFrame, store_root: str, writer: str | None = None) -> DataFrame:
-    """Upsert ``responses`` into the versioned store at ``store_root``.
+def land_latest_responses(responses: DataFrame, store_root: str, writer: str | None = None,
+                          parts: int = parted.PARTS) -> DataFrame:
+    """Upsert ``responses`` into the store at ``store_root``.
 
-    The next version is the latest per key over the current version and the
-    new rows; it is written partitioned by service.  A rerun over the same
-    rows gives the same content, and rows of a ``writer`` that has landed
-    before are not merged again.  Returns the store as now readable.
+    Only the parts of the store that get newer responses are written, by service;
+    the next version takes the others over.  Rows that are in the store already,
+    or came late, write nothing, and rows of a ``writer`` that has landed before
+    are not merged again.  Returns the store as now readable.
     """
     spark = responses.sparkSession
-    if writer and store.is_written(spark, store_root, writer):
-        return read_store(spark, store_root)
-    current = store.read_latest(spark, store_root)
-    rows = responses.select(*STORE_COLUMNS)
-    if current is not None:
-        rows = rows.unionByName(current.select(*STORE_COLUMNS))
-    store.write_next(latest_responses(rows), store_root, writer, partition_by=("service",))
+    if not (writer and parted.is_written(spark, store_root, writer)):
+        work_root(spark)
+        newer = latest_responses(responses).checkpoint()
+        held = parted.read_touched(store_root, newer, STORE_KEY)
+        if held is not None:  # only keys and times are read of it
+            place = F.struct("fetched_at", "seq")
+            newer = newer.join(held.select(*STORE_KEY, place.alias("_held")), STORE_KEY, "left").filter(
+                F.col("_held").isNull() | (place > F.col("_held"))).select(*STORE_COLUMNS)
+        parted.update(store_root, newer, STORE_KEY, _replace, writer, partition_by=("service",), parts=parts)
     return read_store(spark, store_root)
 
 
+def _replace(current: DataFrame | None, newer: DataFrame) -> DataFrame:
+    if current is None:
+        return newer
+    return current.join(newer.select(*STORE_KEY), STORE_KEY, "left_anti").select(*STORE_COLUMNS).unionByName(newer)
+
+
 def last_good_responses(responses: DataFrame, statuses: DataFrame) -> DataFrame:
     """The newest successful response of each object, and in
     ``newer_failures`` how many others came after it.
@@ -81,11 +93,10 @@ def last_good_responses(responses: DataFrame, statuses: DataFrame) -> DataFrame:
         *STORE_COLUMNS, F.coalesce("newer_failures", F.lit(0)).cast("bigint").alias("newer_failures"))
 
 
-def read_store(spark, store_root: str) -> DataFrame:
-    df = store.read_latest(spark, store_root)
-    if df is None:
-        raise FileNotFoundError(f"no complete store version under {store_root}")
-    return df.select(*STORE_COLUMNS)
+def read_store(spark, store_root: str, version: int | None = None) -> DataFrame:
+    """The newest or a given version of the store; empty before the first response."""
+    df = parted.read(spark, store_root, version)
+    return spark.createDataFrame([], _STORE_SCHEMA) if df is None else df.select(*STORE_COLUMNS)
 
 
 def _hours_between(earlier: Column, later: Column) -> Column:

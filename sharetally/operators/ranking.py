@@ -62,3 +62,19 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank0",
     return (ranged.join(F.broadcast(offsets), "_p")
             .withColumn(rank_col, (F.coalesce(F.col("_o"), F.lit(0)) + F.col("_i")).cast("bigint"))
             .drop("_p", "_i", "_o"))
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows before each one in one
+    total order.  Rows are summed within ranges, and each range is shifted by the
+    total of those before it, a table of one row a range that is broadcast."""
+    spark = df.sparkSession
+    work_root(spark)
+    ranged = df.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).withColumn(
+        "_p", F.spark_partition_id()).checkpoint()
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_p").agg(F.sum(value).alias("_n")).select(
+        "_p", F.sum("_n").over(before.orderBy("_p")).alias("_o"))
+    within = F.sum(value).over(before.partitionBy("_p").orderBy(*order))
+    return ranged.withColumn("_i", within).join(F.broadcast(offsets), "_p").withColumn(
+        name, F.coalesce("_o", F.lit(0)) + F.coalesce("_i", F.lit(0))).drop("_p", "_i", "_o")

@@ -46,8 +46,7 @@ def nightly_kpi_job(spark: SparkSession, payload_pattern: str, snapshot_pattern:
     stored = files.select("seq", "object_key", F.col("body").alias("line"))
     newest = totals.select(F.lit(NEWEST).alias("seq"), F.lit("totals").alias("object_key"),
                            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
-    rejects = timeseries.snapshot_rejects(stored).join(
-        payloads.with_line_numbers(files.select("seq", "object_key")).select("seq", "line_no"), "seq")
+    rejects = timeseries.snapshot_rejects(stored).join(files.select("seq", "line_no"), "seq")
     return _write_series(spark, stored.unionByName(newest), rejects.select("object_key", "line_no", "line", "reason"),
                          output_prefix, env, dataset)
 
@@ -59,5 +58,5 @@ def _write_series(spark: SparkSession, lines: DataFrame, rejects: DataFrame, out
     sinks.write_json_lines(undated, output_prefix + "-table-rejects")
     sinks.write_json_lines(kpi, output_prefix)
     if env == "prod":
-        sinks.write_table(kpi, "daily_kpi", dataset, output_prefix + "-tables")
+        sinks.write_tables({"daily_kpi": kpi}, dataset, output_prefix + "-tables")
     return sinks.read_json_lines(spark, output_prefix, "daily_kpi")

@@ -10,54 +10,58 @@ outputs are derived.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetally.operators import details, landing, metrics, routing
 from sharetally.schemas import conform
 from sharetally.session import prepare, work_root
-from sharetally.sources import payloads, sinks, tables
+from sharetally.sources import parted, payloads, sinks, tables
 
 TEXT_SUFFIXES = {"bookmark": "-bookmarks", "comment": "-comments", "tag": "-tag",
                  "star": "-star", "row": "-row", "summary": "-summary"}
 
 
-def engagement_tables(store: DataFrame, domain: str) -> dict[str, DataFrame]:
-    """The six tables (declared columns only) and ``rejects`` for a store."""
+def _derive(store: DataFrame, domain: str) -> dict[str, DataFrame]:
+    """The metric, bookmark and star rows of a store, and ``rejects``."""
     spark = store.sparkSession
     prepare(spark)
     work_root(spark)
     classified = routing.classify(store.select("seq", "service", "url", "fetched_at", "object_key", "body"))
     classified = classified.select("seq", "service", "body", "v", "kind", "status", "reason").checkpoint()
-    rows = metrics.metric_rows(classified, domain).checkpoint()
-    summary = metrics.summary_from_metric_rows(rows)
-    bookmarks = details.bookmark_rows(classified).checkpoint()
-    out = {
-        "row": rows, "summary": summary, "bookmark": bookmarks,
-        "comment": details.comment_rows(bookmarks), "tag": details.tag_rows(bookmarks),
-        "star": details.star_rows(classified),
-    }
-    conformed, conform_rejects = {}, []
+    return {"row": metrics.metric_rows(classified, domain).checkpoint(), "bookmark": details.bookmark_rows(classified).checkpoint(),
+            "star": details.star_rows(classified),
+            "rejects": classified.filter(F.col("status") == routing.REJECTED).select("seq", "service", "body", "reason")}
+
+
+def _complete(derived: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six tables (declared columns only), ``rejects``, and in
+    ``conform_rejects`` the rows without a required column."""
+    bookmarks = derived["bookmark"]
+    out = {"row": derived["row"], "summary": metrics.summary_from_metric_rows(derived["row"]), "bookmark": bookmarks,
+           "comment": details.comment_rows(bookmarks), "tag": details.tag_rows(bookmarks), "star": derived["star"]}
+    conformed, conform_rejects = {"rejects": derived["rejects"]}, []
     for name, df in out.items():
-        ok, bad = conform(df, name)
-        conformed[name] = ok
+        conformed[name], bad = conform(df, name)
         conform_rejects.append(bad.select(F.lit(name).alias("table"), F.to_json(F.struct(
             *[c for c in bad.columns if c != "reason"])).alias("record"), "reason"))
-    rejects = classified.filter(F.col("status") == routing.REJECTED).select("seq", "service", "body", "reason")
-    conformed["rejects"] = rejects
-    bad_rows = conform_rejects[0]
-    for b in conform_rejects[1:]:
-        bad_rows = bad_rows.unionByName(b)
-    conformed["conform_rejects"] = bad_rows
+    conformed["conform_rejects"] = reduce(DataFrame.unionByName, conform_rejects)
     return conformed
 
 
+def engagement_tables(store: DataFrame, domain: str) -> dict[str, DataFrame]:
+    """The six tables and their rejects for a store."""
+    return _complete(_derive(store, domain))
+
+
 def engagement_job(spark: SparkSession, input_folder: str, output_prefix: str, env: str = "dev",
                    domain: str = "blog.example.net", dataset: str | None = None) -> DataFrame:
     """Run the job over the responses under ``input_folder``.
 
     ``env == "prod"`` writes the six tables (as tables of ``dataset`` when
-    given, else as Parquet under ``<output_prefix>-tables/``) and the
+    given, else all at once under ``<output_prefix>-tables/``) and the
     summary as JSON-line text under the bare prefix; any other ``env``
     writes six JSON-line text outputs with suffixes ``-bookmarks -comments
     -tag -star -row -summary``.  Every write replaces earlier rows, so a
@@ -79,18 +83,63 @@ def raw_files_engagement_job(spark: SparkSession, pattern: str, output_prefix: s
     prepare(spark)
     log = payloads.scan_raw_payloads(spark, pattern, base_path, by_name)
     out = engagement_tables(log, domain)
-    places = payloads.with_line_numbers(log.select("seq", "object_key"))
-    out["rejects"] = out["rejects"].join(places, "seq").select("object_key", "line_no", "body", "reason")
+    out["rejects"] = out["rejects"].join(log.select("seq", "object_key", "line_no"), "seq").select(
+        "object_key", "line_no", "body", "reason")
     return _write_outputs(spark, out, output_prefix, env, dataset)
 
 
+# ---- keeping the tables up to date with a store ---------------------------------
+
+_KEPT = ("row", "bookmark", "star", "rejects")
+_FROM_STORE = "store-"  # and the number of the store's version
+
+
+def refresh_engagement(spark: SparkSession, store_root: str, state_root: str, domain: str = "blog.example.net") -> dict[str, DataFrame]:
+    """The tables of :func:`engagement_tables` for the newest version of the
+    store at ``store_root``, of which only objects changed since the last call
+    are parsed.
+
+    What each object's body gave is kept at ``state_root``, one row an object, and
+    all tables are read from there.  So one new version of this state brings all of
+    them up to date at once, and a run that fails leaves the earlier ones."""
+    prepare(spark)
+    work_root(spark)
+    newest = max(parted.versions(spark, store_root), default=0)
+    done = [int(writer.removeprefix(_FROM_STORE)) for writer in parted.writers(spark, state_root)]
+    if newest and newest not in done:
+        old, new = parted.read_changed(spark, store_root, max(done, default=None), newest)
+        parted.update(state_root, _changed_objects(old, new, domain), landing.STORE_KEY, _replace_objects, f"{_FROM_STORE}{newest}")
+    state = parted.read(spark, state_root)
+    if state is None:
+        return engagement_tables(landing.read_store(spark, store_root), domain)
+    return _complete({name: state.select(F.inline(name)) for name in _KEPT})
+
+
+def _changed_objects(old: DataFrame | None, new: DataFrame | None, domain: str) -> DataFrame:
+    """What the bodies of new and changed objects give, one row for each; a
+    removed object has a row without ``seq``."""
+    place = ["object_key", "seq"]
+    changed = new if old is None else new.join(old.select(*place), place, "left_anti")
+    changed = changed.checkpoint()
+    rows = changed.select(*place)
+    for name, table in _derive(changed, domain).items():
+        rows = rows.join(table.groupBy("seq").agg(F.collect_list(F.struct(*table.columns)).alias(name)), "seq", "left")
+    if old is not None:
+        rows = rows.unionByName(old.join(new, "object_key", "left_anti").select("object_key"), allowMissingColumns=True)
+    return rows.checkpoint()
+
+
+def _replace_objects(current: DataFrame | None, changed: DataFrame) -> DataFrame:
+    now = changed.where("seq IS NOT NULL")
+    return now if current is None else current.join(changed, "object_key", "left_anti").unionByName(now)
+
+
 def _write_outputs(spark: SparkSession, out: dict[str, DataFrame], output_prefix: str, env: str,
                    dataset: str | None) -> DataFrame:
     sinks.write_json_lines(out["rejects"], output_prefix + "-rejects")
     sinks.write_json_lines(out["conform_rejects"], output_prefix + "-table-rejects")
     if env == "prod":
-        for name in TEXT_SUFFIXES:
-            sinks.write_table(out[name], name, dataset, output_prefix + "-tables")
+        sinks.write_tables({name: out[name] for name in TEXT_SUFFIXES}, dataset, output_prefix + "-tables")
         sinks.write_json_lines(out["summary"], output_prefix)
         return sinks.read_table(spark, "summary", dataset, output_prefix + "-tables")
     for name, suffix in TEXT_SUFFIXES.items():

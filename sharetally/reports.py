@@ -38,6 +38,12 @@ def _store(spark: SparkSession, folder: str) -> DataFrame:
     return landing.latest_responses(_responses(spark, folder))
 
 
+def _halves(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
+    """The response log, and the ``seq`` at which its newer half begins."""
+    cut = tables.read_table(spark, folder, "responses", "seq").agg(F.percentile_approx("seq", 0.5)).first()[0]
+    return _responses(spark, folder), cut or 0
+
+
 def _ages(spark: SparkSession, folder: str) -> DataFrame:
     """The store without its bodies."""
     columns = ("object_key", "service", "url", "fetched_at", "seq")
@@ -338,6 +344,18 @@ def engagement_job(spark, folder):
                                           domain=DOMAIN)
 
 
+def engagement_refresh_job(spark, folder):
+    """The summary kept up to date with the store: the older half of the log is
+    landed and summarised, then the newer half, of which only the objects that
+    changed are parsed."""
+    responses, cut = _halves(spark, folder)
+    root = fresh_dir(spark, "engagement-refresh")
+    for part in (F.col("seq") < cut, F.col("seq") >= cut):
+        landing.land_latest_responses(responses.filter(part), root + "/store")
+        found = engagement_plan.refresh_engagement(spark, root + "/store", root + "/state", DOMAIN)
+    return found["summary"]
+
+
 def daily_kpi_job(spark, folder):
     return daily_kpi_plan.daily_kpi_job(spark, folder, fresh_dir(spark, "daily-kpi") + "/out", env="prod")
 
@@ -357,9 +375,8 @@ def recollect_requests_job(spark, folder):
 def land_latest_responses(spark, folder):
     """The store built in two upserts (older and newer half of the log by
     seq), then a rerun of the second; equal to one run over everything."""
-    responses = _responses(spark, folder)
+    responses, cut = _halves(spark, folder)
     root = fresh_dir(spark, "store")
-    cut = responses.agg(F.percentile_approx("seq", 0.5)).first()[0]
     landing.land_latest_responses(responses.filter(F.col("seq") < cut), root)
     landing.land_latest_responses(responses.filter(F.col("seq") >= cut), root)
     return landing.land_latest_responses(responses.filter(F.col("seq") >= cut), root)
@@ -378,9 +395,8 @@ def last_good_store_job(spark, folder):
 def incremental_summary_merge(spark, folder):
     """Summary state folded from the older half of the log, then from the
     newer half."""
-    responses = _responses(spark, folder)
+    responses, cut = _halves(spark, folder)
     root = fresh_dir(spark, "summary-state")
-    cut = tables.read_table(spark, folder, "responses", "seq").agg(F.percentile_approx("seq", 0.5)).first()[0]
     for name, part in (("older", F.col("seq") < cut), ("newer", F.col("seq") >= cut)):
         stream_jobs.fold_summary(root, responses.filter(part), DOMAIN, name)
     return stream_jobs.read_summary(spark, root)

@@ -6,7 +6,8 @@ import time
 
 from sharetally.operators import metrics
 from sharetally.plans import daily_kpi, engagement
-from sharetally.sources.payloads import scan_raw_payloads, with_line_numbers
+from sharetally.sources import sinks
+from sharetally.sources.payloads import scan_raw_payloads
 
 U1, U2 = "https://example.com/entry/1", "https://example.com/entry/2"
 
@@ -46,7 +47,7 @@ def test_lines_are_numbered_as_stored(spark, tmp_path):
     put(root, "twitter", "2", " a \r\n\r\n b\n")
     put(root, "pocket", "1", "x\ny")
     put(root, "pocket", "3", "")
-    log = with_line_numbers(scan_raw_payloads(spark, root + "/service=*/*", root, by_name=True))
+    log = scan_raw_payloads(spark, root + "/service=*/*", root, by_name=True)
     found = [(r["object_key"], r["line_no"], r["body"]) for r in log.orderBy("seq").collect()]
     assert found == [("service=pocket/1", 0, "x"), ("service=pocket/1", 1, "y"), ("service=twitter/2", 0, " a "),
                      ("service=twitter/2", 1, ""), ("service=twitter/2", 2, " b")]
@@ -66,7 +67,7 @@ def test_jobs_over_files(spark, tmp_path):
         assert summary["://example.com/entry/2"]["pocket_count"] == 9
         reject, = spark.read.json(out + "-rejects").collect()
         assert (reject["object_key"], reject["line_no"], reject["body"]) == ("counts/service=twitter/1", 1, "{broken")
-    assert spark.read.parquet(out + "-tables/row").count() == 5
+    assert sinks.read_table(spark, "row", None, out + "-tables").count() == 5
     assert spark.read.json(out + "-row").count() == 5
     for env in ("dev", "prod"):
         rows = daily_kpi.nightly_kpi_job(spark, root + "/counts/service=*/*", root + "/series/service=*/*", out + "-kpi",
@@ -76,3 +77,34 @@ def test_jobs_over_files(spark, tmp_path):
         reject, = spark.read.json(out + "-kpi-rejects").collect()
         assert (reject["line_no"], reject["reason"]) == (1, "date")
         assert spark.read.parquet(out + "-kpi-totals").count() == 1
+
+
+def written_lines(data: bytes) -> list[str]:
+    """The lines of a file as its bytes say, read plainly."""
+    lines = data.split(b"\n")
+    last = lines.pop()
+    return [line.removesuffix(b"\r").decode() for line in lines] + [last.decode()] * bool(last)
+
+
+def test_long_files_are_read_in_blocks_and_keep_every_character(spark, tmp_path):
+    """Files of many blocks, with marks and carriage returns in every place."""
+    root, files = str(tmp_path / "odd"), {}
+    for name, text in enumerate(["\ufeffabc", "\ufeffa\r\nb\r", "x\r", "\r", "\r\n", "\n", "\n\ufeffz\n", "\ufeff\n", "\ufeff\r\r\n\r", "a\n\nb",
+                                 "\ufeff" + "\n".join(f"line {i}" * (i % 50) for i in range(3000)) + "\r"]):
+        put(root, "x", f"{name:02d}", "")
+        with open(f"{root}/service=x/{name:02d}", "wb") as file:
+            file.write(text.encode())
+        files[f"service=x/{name:02d}"] = text.encode()
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "20000")
+        log = scan_raw_payloads(spark, root + "/service=*/*", root, by_name=True)
+        rows = log.orderBy("seq").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert [r.seq for r in rows] == list(range(len(rows)))
+    assert [(r.object_key, r.line_no, r.body) for r in rows] == [
+        (key, i, line) for key, data in sorted(files.items()) for i, line in enumerate(written_lines(data))]
+    assert "Exchange hashpartitioning" not in log._jdf.queryExecution().executedPlan().toString()
