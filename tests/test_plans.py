@@ -17,8 +17,7 @@ def test_no_python_in_core_reports(spark, sf_tiny):
 
 def test_scan_reads_only_needed_columns(spark, sf_tiny):
     text = plan(reports.pageview_daily_counts(spark, sf_tiny))
-    assert "ReadSchema: struct<hit_id:bigint,ts:timestamp_ntz,path:string,client_id:string>" in text \
-        or "hit_id" in text
+    assert "ReadSchema: struct<hit_id:bigint,ts:timestamp_ntz,path:string,client_id:string>" in text
 
 
 def test_summary_pivot_is_one_exchange_after_rows(spark, sf_tiny):

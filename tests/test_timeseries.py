@@ -6,40 +6,22 @@ from sharetally.operators import timeseries
 
 from response_logs import as_dicts
 
-SITE = "https://example.com"
-SOCIAL = ("twitter_shared", "twitter_likes", "pocket_count", "hatena_bookmark", "hatena_comments",
-          "hatena_star", "hatena_colorstar", "facebook_share")
-SERIES = [  # made up for the test
-    ("2023-09-28", 71, 312, (44, 9, 121, 58, 6, 17, 2, 31)),
-    ("2023-09-29", 73, 312, (47, 9, 125, 61, 6, 21, 2, 33)),
-    ("2023-09-30", 72, 313, (52, 12, 131, 67, 8, 22, 3, 33)),
-    ("2023-10-01", 75, 315, (60, 14, 140, 70, 8, 29, 3, 38)),
-]
-
-
 def lines_df(spark, records):
     rows = [(i + 1, f"timeseries/service=x/{i}.json", r if isinstance(r, str) else json.dumps(r))
             for i, r in enumerate(records)]
     return spark.createDataFrame(rows, "seq bigint, object_key string, line string")
 
 
-def series_lines():
-    out = []
-    for date, subs, entries, social in SERIES:
-        out.append({"date": date, "url": SITE, "subscribers": subs, "entries": entries, "service": "hatenastatus"})
-        out.append({"date": date, **{k: str(v) for k, v in zip(SOCIAL, social)}})
-    return out
-
-
-def test_series_series(spark):
-    got = as_dicts(timeseries.daily_kpi(lines_df(spark, series_lines())), ["date"])
-    assert [str(r["date"]) for r in got] == [g[0] for g in SERIES]
-    for row, (_, subs, entries, social) in zip(got, SERIES):
-        assert row["url"] == SITE
-        assert (row["subscribers"], row["entries"]) == (subs, entries)
-        assert tuple(row[k] for k in SOCIAL) == social
-        assert row["analytics_total"] is None
-    assert "service" not in timeseries.daily_kpi(lines_df(spark, series_lines())).columns
+def test_any_record_may_revise_a_day(spark):
+    """A day's fields come from different records, written in any order of days."""
+    records = [{"date": "2018-12-31", "hatena_star": 4, "entries": 900},
+               {"date": "2016-02-29", "url": "https://old.example", "analytics_last7days": "15"},
+               {"date": "2018-12-31", "entries": "901", "service": "made up", "facebook_share": 0},
+               {"date": "2016-02-29", "analytics_last7days": 14, "twitter_likes": 1.5}]
+    found = as_dicts(timeseries.daily_kpi(lines_df(spark, records)), ["date"])
+    assert [{k: str(v) for k, v in day.items() if v is not None} for day in found] == [
+        {"date": "2016-02-29", "url": "https://old.example", "analytics_last7days": "14"},
+        {"date": "2018-12-31", "hatena_star": "4", "entries": "901", "facebook_share": "0"}]
 
 
 def test_absent_keeps_earlier_null_overrides(spark):
