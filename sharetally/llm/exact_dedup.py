@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharetally.llm.staging import raw_texts, staged
+from sharetally.llm.staging import only_ids, raw_texts, staged
 
 BLOCK_BYTES = 4096
 BUCKETS = 1 << 16
@@ -131,9 +131,19 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """The documents that :func:`exact_duplicates` keeps, with all columns;
-    a row given twice with the same id and text comes out once."""
-    kept = exact_duplicates(documents).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
+    a row given twice with the same id and text comes out once.
+
+    Rows are found by their ids, so texts stay where they lie.  Only where an id
+    stands on several rows, or is null, are texts compared."""
+    own = F.col("doc_id").cast("bigint")
+    kept = staged(exact_duplicates(documents).where("kept").select("doc_id", "text_sha256"), "kept-documents")
+    unclear = staged(documents.groupBy(own.alias("doc_id")).count().where("count > 1 OR doc_id IS NULL").select("doc_id"), "repeated-ids")
+    same_id = F.col("doc_id").eqNullSafe(F.col("unclear_id"))
+    found = only_ids(documents, "doc_id", kept.join(unclear.withColumnRenamed("doc_id", "unclear_id"), same_id, "left_anti"))
+    if unclear.isEmpty():
+        return found
     text = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
-    same = (F.sha2(text.cast("binary"), 256) == F.col("_kept_text")) & F.col("doc_id").cast("bigint").eqNullSafe(F.col("_kept_id"))
-    return documents.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    same = (F.sha2(text.cast("binary"), 256) == F.col("_kept_text")) & own.eqNullSafe(F.col("_kept_id"))
+    by_text = only_ids(documents, "doc_id", unclear).join(
+        kept.toDF("_kept_id", "_kept_text"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return found.unionByName(by_text)

@@ -115,10 +115,11 @@ def _search(coder: Coder, wanted: int):
                     rows = rows[ids[rows] != query_id]
                     if len(rows) < wanted:  # too few so near: look at all
                         rows = np.flatnonzero(ids != query_id)
-                    cosine = vectors[rows] @ query / (norms[rows] * np.linalg.norm(query))
-                    if len(rows) > 4 * wanted:  # ties at the border stay in
-                        some = cosine >= np.partition(cosine, -wanted)[-wanted]
-                        rows, cosine = rows[some], cosine[some]
+                    if len(rows) > 4 * wanted:  # those clearly too far go first
+                        near = vectors[rows] @ query / norms[rows]
+                        rows = rows[near >= np.partition(near, -wanted)[-wanted] - 1e-9 * np.linalg.norm(query)]
+                    # each row is summed by itself, so that equal vectors get equal scores
+                    cosine = (vectors[rows] * query).sum(axis=1) / (norms[rows] * np.linalg.norm(query))
                     for best in np.lexsort((ids[rows], -cosine))[:wanted]:
                         found.append((query_id, int(ids[rows[best]]), float(cosine[best])))
                 yield pa.RecordBatch.from_arrays(

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetally.session import fresh_dir
@@ -25,13 +26,32 @@ def in_small_batches(df: DataFrame, most_bytes: int = BATCH_BYTES) -> DataFrame:
     return df
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+_passing: list[list[str]] = []  # folders of the work tables made in each open passing_tables()
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Work tables made by :func:`staged` inside are deleted at the end.  What is
+    to outlive them must be written inside, by ``staged(..., lasting=True)``."""
+    _passing.append([])
+    try:
+        yield
+    finally:
+        for folder in _passing.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def staged(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` once to the shared work folder and return it as read back.
 
     This cuts the lineage: later steps read the stored rows, which every
     executor can reach, and never run the steps before again."""
     in_small_batches(df)
-    path = fresh_dir(df.sparkSession, name) + "/table"
+    folder = fresh_dir(df.sparkSession, name)
+    if _passing and not lasting:
+        _passing[-1].append(folder)
+    path = folder + "/table"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

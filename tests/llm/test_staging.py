@@ -1,6 +1,10 @@
-"""Filters by tables of ids."""
+"""Filters by tables of ids, and the life of work tables."""
 
-from sharetally.llm.staging import only_ids
+import os
+
+import pytest
+
+from sharetally.llm.staging import only_ids, passing_tables, staged
 
 
 def test_only_ids_finds_exactly_the_wanted_rows(spark):
@@ -19,3 +23,19 @@ def test_few_ids_dont_make_texts_move(spark):
     rows = spark.range(1000).selectExpr("id AS doc_id", "repeat('x', 100) AS text")
     plan = only_ids(rows, "doc_id", rows.where("doc_id % 3 = 0"))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_passing_tables_go_and_lasting_ones_stay(spark):
+    def place(df):
+        return df.inputFiles()[0].removeprefix("file://")
+    before = staged(spark.range(5), "before")
+    with passing_tables(spark):
+        first = staged(spark.range(3), "first")
+        result = staged(first.selectExpr("id + 1 AS id"), "result", lasting=True)
+        gone = place(first)
+        assert os.path.exists(gone)
+    assert not os.path.exists(gone) and before.count() == 5 and result.count() == 3
+    with pytest.raises(ZeroDivisionError), passing_tables(spark):
+        gone = place(staged(spark.range(3), "failed"))
+        1 / 0
+    assert not os.path.exists(gone)
