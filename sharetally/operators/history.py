@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sharetally.functions.times import utc_date
-from sharetally.operators import metrics
+from sharetally.functions import json as J
+from sharetally.functions.times import bookmark_time, utc_date
+from sharetally.operators import metrics, routing
 from sharetally.operators.ranking import global_rank, top_k_per_group
 from sharetally.schemas import COUNTERS
+from sharetally.session import work_root
 
 LEVEL_KEYS = ["hier_part", "service", "metric", "day"]
 
@@ -97,3 +99,28 @@ def totals_history(responses: DataFrame, domain: str, site_url: str) -> DataFram
     so_far = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)  # one row per calendar day
     return days.join(by_day, "date", "left").select("date", F.lit(site_url).alias("url"), *[
         F.when(F.sum(c + "__known").over(so_far) > 0, F.sum(c).over(so_far)).cast("bigint").alias(c) for c in COUNTERS])
+
+
+def bookmark_history(responses: DataFrame) -> DataFrame:
+    """One row per bookmark ever fetched: ``url, user, timestamp, comment, tags,
+    first_seen, last_seen, withdrawn_at``.
+
+    A bookmark is withdrawn by the first usable record of its url that comes
+    after the last one holding it; error pages withdraw nothing.  Comment and tags
+    are those of the last record.  Records count by their fetch times, so late and
+    replayed ones change nothing."""
+    work_root(responses.sparkSession)
+    ok = routing.usable(responses, "hatena")
+    marks = F.posexplode_outer(J.as_array(J.field(F.col("v"), "$.bookmarks"))).alias("ordinal", "b")
+    rows = ok.select("seq", "fetched_at", F.variant_get("v", "$.requested_url", "string").alias("url"), marks).select(
+        "seq", "fetched_at", "url", "ordinal", F.variant_get("b", "$.user", "string").alias("user"),
+        F.variant_get("b", "$.comment", "string").alias("comment"),
+        bookmark_time(J.as_text(J.field(F.col("b"), "$.timestamp"))).alias("timestamp"),
+        F.try_variant_get("b", "$.tags", "array<string>").alias("tags")).checkpoint()  # an empty list gives one row
+    after = F.lead("fetched_at").over(Window.partitionBy("url").orderBy("fetched_at", "seq"))
+    records = rows.select("url", "fetched_at", "seq").distinct().withColumn("after", after).select("seq", "after")
+    last = F.max_by(F.struct("comment", "tags", "fetched_at", "after"), F.struct("fetched_at", "seq", -F.col("ordinal")))
+    return rows.where("ordinal IS NOT NULL").join(records, "seq").groupBy("url", "user", "timestamp").agg(
+        F.min("fetched_at").alias("first_seen"), last.alias("last")).select(
+        "url", "user", "timestamp", "last.comment", "last.tags", "first_seen", F.col("last.fetched_at").alias("last_seen"),
+        F.col("last.after").alias("withdrawn_at"))

@@ -75,7 +75,34 @@ SELECT message_id, any_value(publish_time) AS publish_time, any_value(data) AS d
 FROM task_messages GROUP BY message_id
 """
 
+READER_VISITS_SQL = """
+WITH once AS (
+  SELECT hit_id, any_value(client_id) AS client_id, any_value(ts) AS ts, any_value(regexp_extract(path, '^[^?#]*')) AS page
+  FROM page_hits WHERE client_id IS NOT NULL GROUP BY hit_id
+), marked AS (
+  SELECT *, ts - lag(ts) OVER (PARTITION BY client_id ORDER BY ts, hit_id) <= INTERVAL 30 MINUTE AS goes_on FROM once
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE goes_on IS NOT TRUE) OVER (PARTITION BY client_id ORDER BY ts, hit_id) AS visit FROM marked
+)
+SELECT client_id, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS hits, count(DISTINCT page) AS pages,
+       arg_min(page, (ts, hit_id)) AS entry_page, arg_max(page, (ts, hit_id)) AS exit_page
+FROM numbered GROUP BY client_id, visit
+"""
+
+READER_RETENTION_SQL = """
+WITH weeks AS (
+  SELECT DISTINCT client_id, CAST(date_trunc('week', ts) AS DATE) AS week FROM page_hits WHERE client_id IS NOT NULL
+), cohorts AS (
+  SELECT week, min(week) OVER (PARTITION BY client_id) AS first_week FROM weeks
+), counts AS (
+  SELECT first_week, date_diff('day', first_week, week) // 7 AS weeks_later, count(*) AS readers FROM cohorts GROUP BY ALL
+)
+SELECT *, readers / max(readers) FILTER (WHERE weeks_later = 0) OVER (PARTITION BY first_week) AS share FROM counts
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "reader_visits_job": READER_VISITS_SQL,
+    "reader_retention": READER_RETENTION_SQL,
     "trailing_pageviews": TRAILING_PAGEVIEWS_SQL,
     "cap_report_rows": CAP_REPORT_ROWS_SQL,
     "pageview_daily_counts": PAGEVIEW_DAILY_COUNTS_SQL,

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharetally.operators import (details, forecast, history, landing, messages, metrics, pageviews, refresh,
-                                  routing, timeseries)
+from sharetally.operators import (details, forecast, history, landing, messages, metrics, pageviews, readers,
+                                  refresh, routing, timeseries)
 from sharetally.plans import daily_kpi as daily_kpi_plan
 from sharetally.plans import engagement as engagement_plan
 from sharetally.plans import history as history_plan
@@ -182,6 +182,22 @@ def pageview_daily_counts(spark, folder):
     return pageviews.pageview_daily_counts(tables.page_hits(spark, folder))
 
 
+def reader_visits_job(spark, folder):
+    return readers.reader_visits(tables.page_hits(spark, folder))
+
+
+def reader_retention(spark, folder):
+    return readers.reader_retention(tables.page_hits(spark, folder))
+
+
+def approx_trailing_visitors(spark, folder):
+    """Distinct visitors over the trailing ranges, from daily state that is
+    written first and answers any other range as well."""
+    path = fresh_dir(spark, "daily-visitors") + "/state"
+    readers.daily_visitors(tables.page_hits(spark, folder)).write.parquet(path)
+    return readers.visitors_in_ranges(spark.read.schema(readers.VISITOR_STATE).parquet(path), readers.trailing_ranges(AS_OF_DAY))
+
+
 def approx_daily_visitors(spark, folder):
     return pageviews.approx_daily_visitors(tables.page_hits(spark, folder))
 
@@ -322,6 +338,10 @@ def engagement_growth(spark, folder):
     return history.engagement_growth(daily_metric_levels(spark, folder))
 
 
+def bookmark_history_job(spark, folder):
+    return history.bookmark_history(_responses(spark, folder))
+
+
 def top_articles_per_counter(spark, folder):
     return history.top_articles_per_counter(article_summary(spark, folder))
 
