@@ -126,6 +126,14 @@ def response_age_quantiles(latest: DataFrame, as_of: str | dt.datetime,
         "service", F.element_at(qs, F.col("i") + 1).alias("q"), F.col("age_hours").cast("double"))
 
 
+def list_objects(spark, pattern: str) -> DataFrame:
+    """The objects stored under ``pattern`` as a listing: ``object_key,
+    size_bytes, updated``.  Only what the file system knows of them is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
+    updated = F.date_format(F.to_utc_timestamp("modificationTime", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return files.select(F.col("path").alias("object_key"), F.col("length").alias("size_bytes"), updated.alias("updated"))
+
+
 def find_stale_objects(listing: DataFrame, as_of: str | dt.datetime,
                        max_age: dt.timedelta = MAX_AGE) -> DataFrame:
     """Objects of a storage listing not updated within ``max_age`` before

@@ -4,10 +4,13 @@ import json
 import os
 import time
 
-from sharetally.operators import metrics
+import pytest
+
+from sharetally.operators import landing, metrics
 from sharetally.plans import daily_kpi, engagement
 from sharetally.sources import sinks
 from sharetally.sources.payloads import scan_raw_payloads
+from sharetally.streaming import jobs
 
 U1, U2 = "https://example.com/entry/1", "https://example.com/entry/2"
 
@@ -108,3 +111,35 @@ def test_long_files_are_read_in_blocks_and_keep_every_character(spark, tmp_path)
     assert [(r.object_key, r.line_no, r.body) for r in rows] == [
         (key, i, line) for key, data in sorted(files.items()) for i, line in enumerate(written_lines(data))]
     assert "Exchange hashpartitioning" not in log._jdf.queryExecution().executedPlan().toString()
+
+
+def test_summary_follows_files_as_they_land(spark, tmp_path):
+    """Newer files land before older ones, over two runs of the stream."""
+    root, out = str(tmp_path / "stored"), str(tmp_path / "out")
+    files = {f"{i:03d}": json.dumps({"url": U1 if i % 3 else U2, "count": i, "likes": i if i % 2 else None}) + "\n{broken" * (i % 4 == 0)
+             for i in range(1, 9)}
+    for names in (["008", "003", "001"], ["005", "002", "007", "004", "006"]):
+        for name in names:
+            put(root, "twitter", name, files[name])
+        for _ in range(2):  # the second run finds nothing new
+            jobs.stream_payload_files(spark, root + "/service=*", "example.com", out + "/state", out + "/rejects", out + "/_checkpoint",
+                                      base_path=root, by_name=True, max_files=2)
+        wanted = metrics.article_summary(scan_raw_payloads(spark, root + "/service=*/*", root, by_name=True), "example.com")
+        assert sorted(map(str, jobs.read_summary(spark, out + "/state").collect())) == sorted(map(str, wanted.collect()))
+    rejects = spark.read.parquet(out + "/rejects").collect()
+    assert sorted((r.object_key, r.line_no) for r in rejects) == [("service=twitter/004", 1), ("service=twitter/008", 1)]
+
+
+def test_freshness_of_a_folder(spark, tmp_path):
+    root = str(tmp_path / "objects")
+    put(root, "pocket", "old", "12345")
+    put(root, "pocket", "new", "")
+    os.utime(root + "/service=pocket/old", (1_700_000_000,) * 2)  # 2023-11-14T22:13:20Z
+    os.utime(root + "/service=pocket/new", (1_700_300_000,) * 2)
+    listing = landing.list_objects(spark, root)
+    assert "content" not in listing._jdf.queryExecution().executedPlan().toString()
+    landing.check_fresh(listing, "2023-11-16T22:13:20Z", str(tmp_path / "stale"))
+    with pytest.raises(landing.StaleObjectsError):
+        landing.check_fresh(listing, "2023-11-16T22:13:21Z", str(tmp_path / "stale"))
+    stale, = spark.read.json(str(tmp_path / "stale")).collect()
+    assert stale.object_key.endswith("/old") and (stale.size_bytes, stale.updated) == (5, "2023-11-14T22:13:20Z")
