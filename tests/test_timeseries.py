@@ -46,3 +46,21 @@ def test_by_site_keeps_sites_apart(spark):
     assert len(merged) == 1 and merged[0].subscribers == 7
     by_site = {r.url: r.subscribers for r in timeseries.daily_kpi_by_site(lines_df(spark, records)).collect()}
     assert by_site == {"https://a.blogs.example": 5, "https://b.blogs.example": 7}
+
+
+def test_reports_over_a_series_with_gaps(spark):
+    """Two sites, one read on the 1st and the 4th, the other once."""
+    a, b = "https://ash.example", "https://birch.example"
+    records = [{"date": "2019-06-01", "url": a, "subscribers": 10, "entries": None},
+               {"date": "2019-06-04", "url": a, "subscribers": None, "entries": 7},
+               {"date": "2019-06-04", "pocket_count": 3}, {"date": "2019-06-06", "url": b, "subscribers": 4, "pocket_count": 1}]
+    lines = lines_df(spark, records)
+    by_site = timeseries.daily_kpi_by_site(lines)
+    assert sorted((r.url, str(r.date)) for r in timeseries.snapshot_gaps(by_site).collect()) == [(a, "2019-06-02"), (a, "2019-06-03")]
+    growth = {(r.url, r.field): (str(r.first_date), r.first_value, str(r.last_date), r.last_value, r.change)
+              for r in timeseries.subscriber_growth(by_site).collect()}
+    assert growth == {(a, "subscribers"): ("2019-06-01", 10, "2019-06-01", 10, 0), (a, "entries"): ("2019-06-04", 7, "2019-06-04", 7, 0),
+                      (b, "subscribers"): ("2019-06-06", 4, "2019-06-06", 4, 0)}
+    changes = timeseries.kpi_day_over_day(timeseries.daily_kpi(lines)).where("field = 'pocket_count'").collect()
+    assert sorted((str(r.date), str(r.prev_date), r.value, r.prev_value, r.delta) for r in changes) == [
+        ("2019-06-04", "2019-06-01", 3, None, None), ("2019-06-06", "2019-06-04", 1, 3, -2)]
