@@ -6,16 +6,22 @@ small pages still compress well.  The reader takes the dictionary from that
 frame, decodes one frame at a time, and checks versions, required headers,
 lengths and digests; a fault raises :class:`ArchiveError`.
 
+It also reads archives from other writers: of format 1.0, without a dictionary or
+with a compressed one, with records of any type and with other digests.
+
 Pages with equal payloads are stored once: the one with the smallest id as a
 ``response``, the others as ``revisit`` records that name it.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import io
 import struct
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -29,8 +35,11 @@ MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 8 << 20  # an archive is closed once it has reached this size
 DICTIONARY_BYTES = 64 << 10
 _DICTIONARY_FRAME = 0x184D2A5D
+_SKIPPABLE_FRAMES = range(0x184D2A50, 0x184D2A60)
 _FRAME = 0xFD2FB528
+_READ_BYTES = 64 << 10
 _VERSION = b"WARC/1.1"
+_VERSIONS_READ = (b"WARC/1.0", _VERSION)
 _DATE = "1970-01-01T00:00:00Z"  # pages carry no fetch time
 
 
@@ -81,73 +90,120 @@ def build_archive(records: list[bytes]) -> bytes:
     return struct.pack("<II", _DICTIONARY_FRAME, len(trained)) + trained + b"".join(frames)
 
 
-def _headers(data: bytes, what: str) -> tuple[bytes, dict[str, str], bytes]:
+def _headers(data: bytes) -> tuple[bytes, dict[str, str], bytes]:
+    """The first line, the headers by lower-case name, and what follows them."""
     head, mark, rest = data.partition(b"\r\n\r\n")
     if not mark:
-        raise ArchiveError(f"{what}: headers don't end")
+        raise ArchiveError(f"headers don't end: {data[:80]!r}")
     first, *lines = head.split(b"\r\n")
-    fields = {}
+    fields, name = {}, ""
     for line in lines:
-        name, colon, value = line.decode("utf-8").partition(":")
+        text = line.decode("utf-8", "replace")
+        if name and text[:1] in (" ", "\t"):  # goes on from the line before
+            fields[name] += " " + text.strip()
+            continue
+        name, colon, value = text.partition(":")
         if not colon or not name or name != name.strip():
-            raise ArchiveError(f"{what}: not a header: {line[:80]!r}")
-        fields[name.lower()] = value.strip()
+            raise ArchiveError(f"not a header: {line[:80]!r}")
+        name = name.lower()
+        fields[name] = value.strip()
     return first, fields, rest
 
 
+def _check_digest(stated: str | None, content: bytes, what: str) -> None:
+    """Compare with a digest in hexadecimal or base 32; unknown kinds pass."""
+    kind, _, value = (stated or "").partition(":")
+    if kind.lower() in ("md5", "sha1", "sha256", "sha512"):
+        digest = hashlib.new(kind, content).digest()
+        if value.lower() != digest.hex() and value.upper().rstrip("=") != base64.b32encode(digest).decode().rstrip("="):
+            raise ArchiveError(f"{what} doesn't match its digest")
+
+
 def parse_record(data: bytes) -> dict:
-    """A record's headers and payload, checked."""
-    version, fields, rest = _headers(data, "record")
-    if version != _VERSION:
-        raise ArchiveError(f"not a record of {_VERSION.decode()}: {version[:20]!r}")
+    """A record's ``headers``, ``payload`` and ``payload_bytes``, checked.
+
+    The payload of an HTTP message is its body as sent, that of other records the
+    whole block.  A revisit has none; its length is what the HTTP headers
+    say, or None.  A body that was cut off or sent in a transfer coding may differ from the
+    length and digest stated for it."""
+    version, fields, rest = _headers(data)
+    if version not in _VERSIONS_READ:
+        raise ArchiveError(f"not a record of a known version: {version[:20]!r}")
     missing = {"warc-type", "warc-record-id", "warc-date", "content-length"} - set(fields)
     if missing:
         raise ArchiveError(f"record lacks {sorted(missing)}")
-    length = int(fields["content-length"]) if fields["content-length"].isdigit() else -1
+    length = int(fields["content-length"]) if fields["content-length"].isdecimal() else -1
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ArchiveError(f"record's block has {len(rest) - 4} bytes, its header says {fields['content-length']}")
-    _, http, payload = _headers(rest[:length], "HTTP response")
-    stated = int(http.get("content-length", -1))
-    if fields["warc-type"] == "response":
-        if stated != len(payload):
+    payload, http = rest[:length], {}
+    _check_digest(fields.get("warc-block-digest"), payload, "block")
+    if payload and fields.get("content-type", "").lower().startswith("application/http"):
+        _, http, payload = _headers(payload)
+    stated = int(http["content-length"]) if http.get("content-length", "").isdecimal() else None
+    if fields["warc-type"] == "revisit":
+        return {"headers": fields, "payload_bytes": stated, "payload": None}
+    if "transfer-encoding" not in http and "warc-truncated" not in fields:
+        if stated not in (None, len(payload)):
             raise ArchiveError(f"payload has {len(payload)} bytes, its header says {stated}")
-        if fields.get("warc-payload-digest") != "sha256:" + hashlib.sha256(payload).hexdigest():
-            raise ArchiveError("payload doesn't match its digest")
-    return {"headers": fields, "payload_bytes": stated, "payload": payload if fields["warc-type"] == "response" else None}
+        _check_digest(fields.get("warc-payload-digest"), payload, "payload")
+    return {"headers": fields, "payload_bytes": len(payload), "payload": payload}
+
+
+def _decoder(dictionary: bytes):
+    """A decoder for frames that use a dictionary, which may be a frame itself."""
+    import zstandard
+
+    if dictionary[:4] == struct.pack("<I", _FRAME):
+        dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
+    return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
 
 
-def read_archive(content: bytes) -> Iterator[dict]:
-    """The records of one archive, in order."""
+def read_archive(archive: BinaryIO) -> Iterator[dict]:
+    """The records of one archive, in order; holds one at a time."""
     import zstandard
 
-    if len(content) < 8 or (head := struct.unpack_from("<II", content))[0] != _DICTIONARY_FRAME:
-        raise ArchiveError("the archive doesn't start with a dictionary frame")
-    at = 8 + head[1]
-    if at > len(content):
-        raise ArchiveError("the dictionary is cut off")
-    trained = content[8:at]
-    reader = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(trained) if trained else None)
-    view = memoryview(content)
-    while at < len(content):
-        if len(content) - at < 4 or struct.unpack_from("<I", content, at)[0] != _FRAME:
-            raise ArchiveError(f"no frame at byte {at}")
-        frame = reader.decompressobj()
+    decoder, ahead, first = _decoder(b""), archive.read(_READ_BYTES), True
+    while ahead:
+        if len(ahead) < 8:
+            ahead += archive.read(_READ_BYTES)
+        if len(ahead) < 8:
+            raise ArchiveError("the archive ends within a frame")
+        kind, size = struct.unpack_from("<II", ahead)
         try:
-            data = frame.decompress(view[at:])
+            if kind in _SKIPPABLE_FRAMES:
+                content = ahead[8:8 + size]
+                content += archive.read(size - len(content))
+                if len(content) < size:
+                    raise ArchiveError("the archive ends within a skippable frame")
+                if first and kind == _DICTIONARY_FRAME:
+                    decoder = _decoder(content)
+                ahead = ahead[8 + size:]
+            elif kind == _FRAME:
+                frame, parts = decoder.decompressobj(), []
+                while not frame.eof:
+                    if not ahead:
+                        raise ArchiveError("the archive ends within a record")
+                    parts.append(frame.decompress(ahead))
+                    ahead = b"" if frame.eof else archive.read(_READ_BYTES)
+                ahead = frame.unused_data
+                yield parse_record(b"".join(parts))
+            else:
+                raise ArchiveError(f"neither a record nor a skippable frame: {ahead[:8]!r}")
         except zstandard.ZstdError as fault:
-            raise ArchiveError(f"damaged frame at byte {at}: {fault}") from fault
-        if not frame.eof:
-            raise ArchiveError(f"the frame at byte {at} is cut off")
-        at = len(content) - len(frame.unused_data)
-        yield parse_record(data)
+            raise ArchiveError(f"damaged frame: {fault}") from fault
+        ahead, first = ahead or archive.read(_READ_BYTES), False
+
+
+def _open_store(path: str):
+    """The file system of a path or address, and the path there."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
 def _write(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
-        store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (
-            fs.LocalFileSystem(), folder)
+        store, root = _open_store(folder)
         part, attempt = TaskContext.get().partitionId(), TaskContext.get().taskAttemptId()
         records, size, done = [], 0, []
 
@@ -198,31 +254,51 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
 _RECORDS = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                       ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-                      ("payload", pa.binary())])
+                      ("payload", pa.binary()), ("record_id", pa.string()), ("refers_to_record", pa.string())])
+_BATCH_BYTES = 8 << 20  # of payloads that leave a task at once
+
+
+def _as_row(record: dict) -> tuple:
+    fields, payload = record["headers"], record["payload"]
+    page_id, refers_to = fields.get("x-page-id"), fields.get("x-refers-to-page-id")
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
+    if payload is not None and (digest is None or ":" in digest):
+        digest = hashlib.sha256(payload).hexdigest()
+    return (int(page_id) if page_id else None, fields.get("warc-target-uri"), record["payload_bytes"], digest, fields["warc-type"],
+            int(refers_to) if refers_to else None, payload, fields["warc-record-id"], fields.get("warc-refers-to"))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _RECORDS)], schema=_RECORDS)
+
     for batch in batches:
-        for content in batch.column("content"):
-            rows = []
-            for record in read_archive(content.as_py()):
-                fields = record["headers"]
-                page_id, refers_to = fields.get("x-page-id"), fields.get("x-refers-to-page-id")
-                rows.append((int(page_id) if page_id else None, fields.get("warc-target-uri"), record["payload_bytes"],
-                             fields["warc-payload-digest"].removeprefix("sha256:"), fields["warc-type"],
-                             int(refers_to) if refers_to else None, record["payload"]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * len(_RECORDS), _RECORDS)],
-                schema=_RECORDS)
+        for path in batch.column("path").to_pylist():
+            store, name = _open_store(path)
+            rows, size = [], 0
+            with io.BufferedReader(store.open_input_stream(name, compression=None), _READ_BYTES) as archive:
+                for record in read_archive(archive):
+                    rows.append(_as_row(record))
+                    size += len(record["payload"] or b"")
+                    if size >= _BATCH_BYTES:
+                        yield packed(rows)
+                        rows, size = [], 0
+            if rows:
+                yield packed(rows)
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all archives in ``folder``: ``page_id, url,
-    payload_bytes, payload_digest, record_type, refers_to, payload``.  A
-    revisit's payload is null; its length and digest are the full payload's."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder).select("content")
-    return files.mapInArrow(_read, "page_id bigint, url string, payload_bytes bigint, payload_digest string,"
-                                   " record_type string, refers_to bigint, payload binary")
+    """The records of all archives (``*.warc.zst``) in ``folder``: ``page_id, url,
+    payload_bytes, payload_digest, record_type, refers_to, payload, record_id,
+    refers_to_record``.
+
+    The digest is the payload's SHA-256 in hexadecimal.  A revisit's payload is
+    null; its length and digest are those stated for the full payload, a digest of
+    another kind with its name before it.  Archives from other writers have no page
+    ids.  Each archive is read as a stream by one task."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(folder).select("path")
+    return files.mapInArrow(_read, "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string,"
+                                   " refers_to bigint, payload binary, record_id string, refers_to_record string")
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
