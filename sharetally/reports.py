@@ -16,6 +16,7 @@ from sharetally.operators import (details, forecast, history, landing, messages,
                                   refresh, routing, timeseries)
 from sharetally.plans import daily_kpi as daily_kpi_plan
 from sharetally.plans import engagement as engagement_plan
+from sharetally.plans import erasure as erasure_plan
 from sharetally.plans import history as history_plan
 from sharetally.plans import refresh as refresh_plan
 from sharetally.session import fresh_dir, prepare
@@ -28,6 +29,7 @@ SITE_URL = "https://blog.example.net"
 AS_OF_INSTANT = "2024-12-01T00:00:00Z"
 AS_OF_DAY = "2024-12-01"
 SNAPSHOT_DAY = "2024-11-30"
+USERS_TO_ERASE = ("kurokuma", "tanuki_reader")
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,6 +192,10 @@ def reader_retention(spark, folder):
     return readers.reader_retention(tables.page_hits(spark, folder))
 
 
+def related_articles_job(spark, folder):
+    return readers.related_articles(tables.page_hits(spark, folder))
+
+
 def approx_trailing_visitors(spark, folder):
     """Distinct visitors over the trailing ranges, from daily state that is
     written first and answers any other range as well."""
@@ -338,6 +344,10 @@ def engagement_growth(spark, folder):
     return history.engagement_growth(daily_metric_levels(spark, folder))
 
 
+def erase_users_job(spark, folder):
+    return erasure_plan.erase_users_job(spark, folder, fresh_dir(spark, "erasure") + "/out", USERS_TO_ERASE)
+
+
 def bookmark_history_job(spark, folder):
     return history.bookmark_history(_responses(spark, folder))
 

@@ -76,3 +76,23 @@ def test_bookmarks_through_all_fetches(spark):
     rows = [(*r[:5], body(r[5])) for r in log]
     found = history.bookmark_history(spark.createDataFrame(rows + rows[:20], RESPONSE_SCHEMA).repartition(3)).collect()
     assert {(*r[:4], tuple(r.tags), *r[5:]) for r in found} == expected and len(found) == len(expected)
+
+
+def test_related_articles_against_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(readers, "PAIRED_AT_ONCE", 4)
+    rng = random.Random(4)
+    pages = [f"/entry/{name}" for name in ("a", "a/", "B", "é", "z", "~", "10", "9", "x", "y", "k", "l", "m", "n")] + ["/about", "/Entry/a", "/entry"]
+    rows = [(i, START, rng.choice(pages[:6] if i % 3 else pages) + rng.choice(["", "?q", "#c?d"]), f"c{rng.randrange(40)}") for i in range(400)]
+    rows += [(1000 + i, START, page, "reads everything") for i, page in enumerate(pages)] + [(2000 + i, START, page, None) for i, page in enumerate(pages * 2)]
+    who = {}
+    for _, _, path, client in rows:
+        page = path.split("?")[0].split("#")[0]
+        if client and page.startswith("/entry/"):
+            who.setdefault(page, set()).add(client)
+    expected = set()
+    for page, own in who.items():
+        others = [(-len(own & its) / len(own | its), other, len(own & its)) for other, its in who.items() if other != page and len(own & its) > 1]
+        expected |= {(page, rank, other, shared, -near) for rank, (near, other, shared) in enumerate(sorted(others)[:10], 1)}
+    found = readers.related_articles(spark.createDataFrame(rows + rows[:90], HITS).repartition(3)).collect()
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+    assert readers.related_articles(spark.createDataFrame([], HITS)).count() == 0
