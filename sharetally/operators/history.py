@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharetally.functions import json as J
-from sharetally.functions.times import bookmark_time, utc_date
+from sharetally.functions.times import utc_date
 from sharetally.operators import metrics, routing
 from sharetally.operators.ranking import global_rank, top_k_per_group
 from sharetally.schemas import COUNTERS
@@ -115,7 +115,7 @@ def bookmark_history(responses: DataFrame) -> DataFrame:
     rows = ok.select("seq", "fetched_at", F.variant_get("v", "$.requested_url", "string").alias("url"), marks).select(
         "seq", "fetched_at", "url", "ordinal", F.variant_get("b", "$.user", "string").alias("user"),
         F.variant_get("b", "$.comment", "string").alias("comment"),
-        bookmark_time(J.as_text(J.field(F.col("b"), "$.timestamp"))).alias("timestamp"),
+        routing.time_of_bookmark(F.col("b")).alias("timestamp"),
         F.try_variant_get("b", "$.tags", "array<string>").alias("tags")).checkpoint()  # an empty list gives one row
     after = F.lead("fetched_at").over(Window.partitionBy("url").orderBy("fetched_at", "seq"))
     records = rows.select("url", "fetched_at", "seq").distinct().withColumn("after", after).select("seq", "after")
