@@ -120,7 +120,8 @@ def bookmark_history(responses: DataFrame) -> DataFrame:
     after = F.lead("fetched_at").over(Window.partitionBy("url").orderBy("fetched_at", "seq"))
     records = rows.select("url", "fetched_at", "seq").distinct().withColumn("after", after).select("seq", "after")
     last = F.max_by(F.struct("comment", "tags", "fetched_at", "after"), F.struct("fetched_at", "seq", -F.col("ordinal")))
-    return rows.where("ordinal IS NOT NULL").join(records, "seq").groupBy("url", "user", "timestamp").agg(
+    # merged, as Spark takes the rows for much smaller than they are and would broadcast them
+    return rows.where("ordinal IS NOT NULL").join(records.hint("merge"), "seq").groupBy("url", "user", "timestamp").agg(
         F.min("fetched_at").alias("first_seen"), last.alias("last")).select(
         "url", "user", "timestamp", "last.comment", "last.tags", "first_seen", F.col("last.fetched_at").alias("last_seen"),
         F.col("last.after").alias("withdrawn_at"))

@@ -2,7 +2,7 @@
 
 from response_logs import responses_df
 
-from sharetally.operators import details
+from sharetally.operators import details, history
 
 URL = "https://blog.example.net/entry/1"
 # made up for the test
@@ -27,3 +27,7 @@ def test_bookmarks_are_taken_apart_after_replays_are_dropped(spark):
     assert sorted((r.seq, r.ordinal, r.user) for r in rows.collect()) == [(1, 0, "a"), (2, 0, "b")]
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("posexplode") < plan.index("Aggregate")
+
+
+def test_bookmark_history_broadcasts_no_bookmarks(spark, tmp_path):
+    assert "BroadcastHashJoin" not in _plan(history.bookmark_history(_stored(spark, tmp_path, [(1, "hatena", URL, BOOKMARKS)])))
