@@ -121,14 +121,21 @@ def _changed_objects(old: DataFrame | None, new: DataFrame | None, domain: str)
     place = ["object_key", "seq"]
     changed = new if old is None else new.join(old.select(*place), place, "left_anti")
     changed = changed.checkpoint()
-    rows = changed.select(*place)
-    for name, table in _derive(changed, domain).items():
-        rows = rows.join(table.groupBy("seq").agg(F.collect_list(F.struct(*table.columns)).alias(name)), "seq", "left")
+    rows = _with_lists(changed.select(*place), _derive(changed, domain))
     if old is not None:
         rows = rows.unionByName(old.join(new, "object_key", "left_anti").select("object_key"), allowMissingColumns=True)
     return rows.checkpoint()
 
 
+def _with_lists(objects: DataFrame, derived: dict[str, DataFrame]) -> DataFrame:
+    """The rows of each table as a list beside the object they come from.  Lists are
+    merged: Spark takes them for small, whatever they hold, and would broadcast them."""
+    for name, table in derived.items():
+        lists = table.groupBy("seq").agg(F.collect_list(F.struct(*table.columns)).alias(name))
+        objects = objects.join(lists.hint("merge"), "seq", "left")
+    return objects
+
+
 def _replace_objects(current: DataFrame | None, changed: DataFrame) -> DataFrame:
     now = changed.where("seq IS NOT NULL")
     return now if current is None else current.join(changed, "object_key", "left_anti").unionByName(now)

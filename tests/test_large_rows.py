@@ -3,6 +3,7 @@
 from response_logs import responses_df
 
 from sharetally.operators import details, history
+from sharetally.plans import engagement
 
 URL = "https://blog.example.net/entry/1"
 # made up for the test
@@ -31,3 +32,8 @@ def test_bookmarks_are_taken_apart_after_replays_are_dropped(spark):
 
 def test_bookmark_history_broadcasts_no_bookmarks(spark, tmp_path):
     assert "BroadcastHashJoin" not in _plan(history.bookmark_history(_stored(spark, tmp_path, [(1, "hatena", URL, BOOKMARKS)])))
+
+
+def test_refreshed_lists_are_not_broadcast(spark):
+    table = spark.createDataFrame([(1, "x")], "seq bigint, value string")
+    assert "BroadcastHashJoin" not in _plan(engagement._with_lists(table.select("seq"), {"row": table, "star": table}))
