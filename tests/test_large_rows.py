@@ -2,7 +2,7 @@
 
 from response_logs import responses_df
 
-from sharetally.operators import details, history
+from sharetally.operators import details, history, landing
 from sharetally.plans import engagement
 
 URL = "https://blog.example.net/entry/1"
@@ -37,3 +37,10 @@ def test_bookmark_history_broadcasts_no_bookmarks(spark, tmp_path):
 def test_refreshed_lists_are_not_broadcast(spark):
     table = spark.createDataFrame([(1, "x")], "seq bigint, value string")
     assert "BroadcastHashJoin" not in _plan(engagement._with_lists(table.select("seq"), {"row": table, "star": table}))
+
+
+def test_last_good_responses_are_chosen_without_their_bodies(spark):
+    statuses = spark.createDataFrame([(1, 200), (2, 500)], "seq bigint, status int")
+    found = landing.last_good_responses(responses_df(spark, [(1, "hatena", URL, BOOKMARKS), (2, "hatena", URL, "")]), statuses)
+    assert [r.seq for r in found.collect()] == [1]
+    assert not any("max_by" in line and "body" in line for line in _plan(found).splitlines())
