@@ -55,7 +55,7 @@ def response_versions(responses: DataFrame) -> DataFrame:
     order of all responses, so the responses of one busy object are shared out
     among tasks; only digests of bodies are sorted.
     """
-    log = responses.select("seq", "object_key", "fetched_at", F.sha2("body", 256).alias("digest")).dropDuplicates(["seq"])
+    log = responses.select("seq", "object_key", "fetched_at", F.unhex(F.sha2("body", 256)).alias("digest")).dropDuplicates(["seq"])
     placed = global_rank(log, [F.col("object_key"), F.col("fetched_at"), F.col("seq")], "place")
     before = placed.select((F.col("place") + 1).alias("place"), F.col("object_key").alias("_key"),
                            F.col("digest").alias("_digest"), F.lit(True).alias("_any"))
@@ -70,7 +70,8 @@ def response_versions(responses: DataFrame) -> DataFrame:
         F.when(F.col("_key").eqNullSafe(F.col("object_key")), F.col("_from")).alias("valid_to"),
         (F.coalesce("_place", F.lit(placed.count())) - F.col("place")).alias("fetches"))
     bodies = responses.select("seq", "object_key", "service", "url", "body")
-    return versions.join(bodies, "seq").dropDuplicates(["seq"]).select(
+    # merged, as a compressed log looks small enough to broadcast
+    return versions.join(bodies.hint("merge"), "seq").dropDuplicates(["seq"]).select(
         "object_key", F.col("seq").alias("first_seq"), "service", "url", "valid_from", "valid_to", "fetches", "body")
 
 

@@ -44,3 +44,7 @@ def test_last_good_responses_are_chosen_without_their_bodies(spark):
     found = landing.last_good_responses(responses_df(spark, [(1, "hatena", URL, BOOKMARKS), (2, "hatena", URL, "")]), statuses)
     assert [r.seq for r in found.collect()] == [1]
     assert not any("max_by" in line and "body" in line for line in _plan(found).splitlines())
+
+
+def test_versions_find_their_bodies_without_a_broadcast(spark, tmp_path):
+    assert "SortMergeJoin [seq" in _plan(history.response_versions(_stored(spark, tmp_path, [(1, "hatena", URL, BOOKMARKS)])))
