@@ -2,7 +2,7 @@
 
 from sharetally.operators import details, metrics, routing
 
-from response_logs import responses_df
+from response_logs import as_dicts, responses_df
 
 U = "https://example.com/entry/9"
 K = "://example.com/entry/9"
@@ -108,3 +108,17 @@ def test_broken_bodies_are_rejected(spark):
 def test_replayed_rows_count_once(spark):
     rec = (1, "twitter", U, {"url": U, "count": 3, "likes": 1})
     assert metrics.twitter_metrics(responses_df(spark, [rec, rec])).count() == 2
+
+
+def test_bookmarks_with_odd_values(spark):
+    """The bookmarks are made up."""
+    T = "2024/1/2 3:04"
+    marks = [{"user": 5, "comment": {"a": 1}, "timestamp": T, "tags": [1, "b", None]}, {"comment": None, "timestamp": T, "tags": "x"},
+             {"user": "u", "comment": "", "timestamp": T, "tags": []}, {"user": True, "comment": 0, "timestamp": T, "tags": [["c"]], "more": [1]}]
+    bad = [[5], [None], [{"timestamp": 5}], [{"user": "u"}], {"timestamp": T}, "x", None]
+    log = responses_df(spark, [(1, "hatena", "u", {"eid": 1, "count": 4, "requested_url": "https://e.com/1", "bookmarks": marks})] + [
+        (i, "hatena", "u", {"eid": 1, "count": 4, "requested_url": "https://e.com/1", "bookmarks": b}) for i, b in enumerate(bad, 2)])
+    rows = as_dicts(details.bookmark_rows(log), ["seq", "ordinal"])
+    assert [(r["seq"], r["user"], r["comment"], r["tags"]) for r in rows] == [
+        (1, "5", '{"a":1}', ["1", "b", None]), (1, None, None, None), (1, "u", "", []), (1, "true", "0", ['["c"]'])]
+    assert {r["metric"]: r["value"] for r in as_dicts(metrics.bookmark_metrics(log))} == {"bookmark": 4, "comments": 3}

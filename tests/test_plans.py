@@ -24,3 +24,10 @@ def test_summary_pivot_is_one_exchange_after_rows(spark, sf_tiny):
     df = reports.article_summary(spark, sf_tiny)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("Aggregate [hier_part") == 1
+
+
+def test_bookmarks_are_read_field_by_field(spark, sf_tiny):
+    for name in ("bookmark_rows", "comment_rows", "tag_rows"):
+        text = getattr(reports, name)(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
+        generators = [line for line in text.splitlines() if "posexplode(" in line and "bookmarks" in line]
+        assert generators and not any("VariantType" in line for line in generators), name
