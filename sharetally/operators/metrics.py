@@ -38,11 +38,9 @@ def _length_or_zero(x: Column) -> Column:
     return F.coalesce(F.array_size(J.as_array(x)), F.lit(0))
 
 
-def _non_empty_comments(bookmarks: Column) -> Column:
-    def empty(b: Column) -> Column:
-        c = J.field(b, "$.comment")
-        return J.is_string(c) & (F.variant_get(c, "$", "string") == "")
-    return F.size(F.filter(J.as_array(bookmarks), lambda b: ~empty(b)))
+def _non_empty_comments(v: Column) -> Column:
+    """Only the JSON string ``""`` reads as empty text."""
+    return F.size(F.filter(routing.bookmarks(v, "comment:string"), lambda b: ~b["comment"].eqNullSafe(F.lit(""))))
 
 
 def _pairs(v: Column, kind: Column) -> Column:
@@ -58,7 +56,7 @@ def _pairs(v: Column, kind: Column) -> Column:
                       .otherwise(J.json_integer(J.field(og, "$.engagement.count"))))))
             .when(kind == "hatena", F.array(
                 _pair("bookmark", J.integer_or_integer_text(J.field(v, "$.count"))),
-                _pair("comments", _non_empty_comments(J.field(v, "$.bookmarks")))))
+                _pair("comments", _non_empty_comments(v))))
             .when(kind == "hatenastar", F.array(
                 _pair("star", _length_or_zero(J.field(v, entry + ".stars"))),
                 _pair("colorstar", _length_or_zero(J.field(v, entry + ".colored_stars"))))))

@@ -2,6 +2,7 @@
 exchange for the article pivot."""
 
 from sharetally import reports
+from sharetally.streaming import jobs
 
 
 def plan(df):
@@ -31,3 +32,10 @@ def test_bookmarks_are_read_field_by_field(spark, sf_tiny):
         text = getattr(reports, name)(spark, sf_tiny)._jdf.queryExecution().optimizedPlan().toString()
         generators = [line for line in text.splitlines() if "posexplode(" in line and "bookmarks" in line]
         assert generators and not any("VariantType" in line for line in generators), name
+
+
+def test_each_half_of_the_log_is_dealt_anew(spark, sf_tiny, monkeypatch):
+    halves, fold = [], jobs.fold_summary
+    monkeypatch.setattr(jobs, "fold_summary", lambda root, rows, *rest: halves.append(plan(rows)) or fold(root, rows, *rest))
+    reports.incremental_summary_merge(spark, sf_tiny)
+    assert len(halves) == 2 and all("hashpartitioning(seq" in half for half in halves)
