@@ -8,7 +8,7 @@ import pytest
 
 from sharetally.operators import landing, metrics
 from sharetally.plans import daily_kpi, engagement
-from sharetally.sources import sinks
+from sharetally.sources import payloads, sinks
 from sharetally.sources.payloads import scan_raw_payloads
 from sharetally.streaming import jobs
 
@@ -143,3 +143,13 @@ def test_freshness_of_a_folder(spark, tmp_path):
         landing.check_fresh(listing, "2023-11-16T22:13:21Z", str(tmp_path / "stale"))
     stale, = spark.read.json(str(tmp_path / "stale")).collect()
     assert stale.object_key.endswith("/old") and (stale.size_bytes, stale.updated) == (5, "2023-11-14T22:13:20Z")
+
+
+def test_folders_are_listed_whole(spark, tmp_path):
+    for service in ("twitter", "pocket"):
+        put(str(tmp_path), service, "a", "{}")
+    (tmp_path / "service=file").write_text("not in a folder")
+    found = payloads._folders(spark, f"{tmp_path}/service=*/*")
+    assert sorted(folder.rpartition("/")[2] for folder in found) == ["service=pocket", "service=twitter"]
+    assert payloads._folders(spark, f"{tmp_path}/service=*") == [f"{tmp_path}/service=*"]
+    assert scan_raw_payloads(spark, f"{tmp_path}/service=*/*").count() == 2
