@@ -153,3 +153,12 @@ def test_folders_are_listed_whole(spark, tmp_path):
     assert sorted(folder.rpartition("/")[2] for folder in found) == ["service=pocket", "service=twitter"]
     assert payloads._folders(spark, f"{tmp_path}/service=*") == [f"{tmp_path}/service=*"]
     assert scan_raw_payloads(spark, f"{tmp_path}/service=*/*").count() == 2
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    for i in range(300):
+        put(str(tmp_path), "twitter", f"{i:03d}", "{}")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    log = scan_raw_payloads(spark, f"{tmp_path}/service=*/*", by_name=True)
+    assert log.rdd.getNumPartitions() <= 5 and log.count() == 300
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
