@@ -1,19 +1,18 @@
-"""Text quality by the perplexity of an n-gram model of trusted text.
+"""Text quality by the perplexity of n-gram models of trusted text.
 
-The model predicts a text symbol by symbol with interpolated modified
+One model predicts a text word by word (see :mod:`sharetally.llm.word_model`).  Lists of
+words and words in senseless order make a text hard to predict.
+
+The other predicts its spelling, symbol by symbol, with interpolated modified
 Kneser-Ney smoothing, learned from all trusted documents.  A symbol is a byte
 folded to one of 64 classes: letters, one class for capitals, one for digits,
 marks, parts of accented letters, and a sign that stands for a whole word that
-repeats the word before it.  Odd spelling, symbol noise, shouting and
-stuck repetition all make a text hard to predict.
-
-Counts are kept in shards by context: discounts, totals and back-off weights
-come from joins of counts within a shard.  With 64 symbols there can be no more
-than ``64**ORDER`` n-grams however large the corpus is, so the finished model
-has a fixed size and goes to every task, and documents aren't shuffled to be
-scored.
+repeats the word before it.  So odd spelling, symbol noise, shouting and
+stuck repetition show too.  With 64 symbols there can be no more than
+``64**ORDER`` n-grams however large the corpus is, so this model has a fixed size
+and goes to every task.
 
-A document is kept if its perplexity is not much higher than nearly all trusted
+A document is kept if neither perplexity is much higher than nearly all trusted
 documents of its language have.
 """
 
@@ -23,10 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sharetally.llm.staging import chunks, only_ids, raw_texts, staged
+from sharetally.llm import word_model
+from sharetally.llm.staging import chunks, mark_ids, raw_texts, staged
 from sharetally.llm.words import find_words, hash_words
 
 ORDER = 4
@@ -35,8 +35,12 @@ QUANTILE = 0.999
 MARGIN = 0.2  # how far above the quantile a short text may still be, as a share of it
 SHORT_SYMBOLS = 100  # the margin of longer texts shrinks with their length, as their means vary less
 PRIOR_SYMBOLS = 60  # a short text's mean is drawn towards the usual one as if it had so many more symbols
+SHORT_WORDS, PRIOR_WORDS = 20, 12  # the same for words
 _CHUNK_BYTES = 2 << 20
 _EDGE, _REPEAT = 0, 63
+_SCORES = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("trusted", pa.bool_()), ("surprise", pa.float64()), ("symbols", pa.int64()),
+                     ("word_surprise", pa.float64()), ("words", pa.int64())])
+_SCORE_COLUMNS = "doc_id bigint, lang string, trusted boolean, surprise double, symbols bigint, word_surprise double, words bigint"
 
 
 def _symbol_table() -> np.ndarray:
@@ -132,50 +136,73 @@ def train(trusted: DataFrame) -> np.ndarray:
     return (-np.log(chances)).astype(np.float16)
 
 
-def score(documents: DataFrame, model: np.ndarray) -> DataFrame:
-    """``doc_id, lang, surprise, symbols`` for each row: the whole text's
-    surprise in nats and its length in symbols."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def score(documents: DataFrame, spelling: np.ndarray, vocabulary: word_model.Vocabulary, chances: np.ndarray) -> DataFrame:
+    """For each row its whole text's surprise in nats at its symbols and at its
+    words, and how many it has of both.  ``documents`` has ``doc_id, lang, text,
+    trusted``."""
+    shared = documents.sparkSession.sparkContext.broadcast((spelling, vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+        table, words = shared.value
+        count = 0
         for batch in batches:
             texts = raw_texts(batch.column("text"))
-            sums, sizes = [np.zeros(0)], [np.zeros(0, np.int64)]
             for a, b in chunks(texts, _CHUNK_BYTES):
                 grams, starts = symbol_grams(texts[a:b])
-                sums.append(np.add.reduceat(table[grams].astype(np.float64), starts))
-                sizes.append(np.diff(np.append(starts, len(grams))))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), pa.array(np.concatenate(sums)), pa.array(np.concatenate(sizes))],
-                names=["doc_id", "lang", "surprise", "symbols"])
-
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "lang", "text").mapInArrow(
-        run, "doc_id bigint, lang string, surprise double, symbols bigint")
+                surprise = np.add.reduceat(table[grams].astype(np.float64), starts)
+                symbols = np.diff(np.append(starts, len(grams)))
+                part = batch.slice(a, b - a)
+                trusted = part.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
+                packed, sizes, rare = word_model.pack_pairs(texts[a:b], trusted, words)
+                about = pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("lang"), part.column("trusted"), *map(pa.array, (surprise, symbols, rare, sizes))], schema=_SCORES)
+                chunk, count = word_model.chunk_number(count), count + 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard for shard, _ in packed], pa.int32()), pa.array([chunk] * len(packed), pa.int64()),
+                     pa.array([pairs for _, pairs in packed], pa.binary()),
+                     pa.array([None if shard else about.serialize().to_pybytes() for shard, _ in packed], pa.binary())],
+                    names=["shard", "chunk", "pairs", "about"])
+
+    rows = documents.select("doc_id", "lang", "text", "trusted").mapInArrow(run, "shard int, chunk bigint, pairs binary, about binary")
+    return word_model.sum_by_text(rows, chances, _SCORES, _SCORE_COLUMNS)
 
 
 def judge(documents: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """``doc_id, lang, perplexity, threshold, keep`` for each row of
-    ``documents``.
+    """``doc_id, lang, perplexity, threshold, spelling, spelling_threshold,
+    keep`` for each row of ``documents``: the perplexity of its words and that of
+    its symbols, each with the most that is allowed.
 
-    ``trusted_ids`` has the ``doc_id`` of trusted documents.  The threshold is
+    ``trusted_ids`` has the ``doc_id`` of trusted documents.  A threshold is
     the given quantile of their perplexities in one language, and a margin that
     shrinks with the text's length; a language without trusted documents, or a
     null one, has the quantile over all.
     Without any trusted documents all are kept."""
-    trusted = trusted_ids.select(F.col("doc_id").cast("bigint").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    model = train(only_ids(texts, "doc_id", trusted))
-    scores = staged(score(documents, model), "text-surprise")
-    known = scores.join(trusted, "doc_id", "left_semi")
-    usual = known.agg(F.sum("surprise") / F.sum("symbols")).first()[0] or 0.0
-    perplexity = F.exp((F.col("surprise") + PRIOR_SYMBOLS * usual) / (F.col("symbols") + PRIOR_SYMBOLS))
-    limits = staged(known.withColumn("perplexity", perplexity).rollup("lang").agg(
-        F.grouping("lang").alias("all"), F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")), "quality-limits")
-    overall = limits.where(F.col("all") == 1).select("threshold").first()
-    by_language = limits.where("all = 0 AND lang IS NOT NULL").select("lang", "threshold")
-    margin = MARGIN * F.least(F.lit(1.0), SHORT_SYMBOLS / F.col("symbols"))
-    threshold = F.coalesce("threshold", F.lit(overall[0] if overall and overall[0] else float("inf"))) * (1 + margin)
+    ids = trusted_ids.select(F.col("doc_id").cast("bigint").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
+    marked = mark_ids(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "lang", "text"), "doc_id", ids, "trusted")
+    trusted = marked.where("trusted")
+    vocabulary = word_model.learn_vocabulary(trusted)
+    scores = staged(score(marked, train(trusted), vocabulary, word_model.continuations(trusted, vocabulary)), "text-surprise")
+    known = scores.where("trusted")
+    usual = known.agg(F.sum("word_surprise") / F.sum("words"), F.sum("surprise") / F.sum("symbols")).first()
+    perplexity = _perplexity("word_surprise", "words", PRIOR_WORDS, usual[0])
+    spelling = _perplexity("surprise", "symbols", PRIOR_SYMBOLS, usual[1])
+    limits = staged(known.withColumn("perplexity", perplexity).withColumn("spelling", spelling).rollup("lang").agg(
+        F.grouping("lang").alias("all"), F.percentile_approx("perplexity", quantile, 10_000).alias("threshold"),
+        F.percentile_approx("spelling", quantile, 10_000).alias("spelling_threshold")), "quality-limits")
+    overall = limits.where(F.col("all") == 1).select("threshold", "spelling_threshold").first() or (None, None)
+    by_language = limits.where("all = 0 AND lang IS NOT NULL").select("lang", "threshold", "spelling_threshold")
+    threshold = _limit("threshold", overall[0], "words", SHORT_WORDS)
+    spelling_threshold = _limit("spelling_threshold", overall[1], "symbols", SHORT_SYMBOLS)
     return scores.join(by_language, "lang", "left").select(
         "doc_id", "lang", perplexity.alias("perplexity"), threshold.alias("threshold"),
-        (perplexity <= threshold).alias("keep"))
+        spelling.alias("spelling"), spelling_threshold.alias("spelling_threshold"),
+        ((perplexity <= threshold) & (spelling <= spelling_threshold)).alias("keep"))
+
+
+def _perplexity(surprise: str, size: str, prior: int, usual: float | None) -> Column:
+    return F.exp((F.col(surprise) + prior * (usual or 0.0)) / (F.col(size) + prior))
+
+
+def _limit(threshold: str, overall: float | None, size: str, short: int) -> Column:
+    margin = MARGIN * F.least(F.lit(1.0), short / F.col(size))
+    return F.coalesce(threshold, F.lit(overall or float("inf"))) * (1 + margin)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sharetally.session import fresh_dir
@@ -56,17 +56,30 @@ def staged(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _match_ids(key: str, wanted: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """The ids in ``wanted``, stored 64 to a row, the condition that joins a
+    ``key`` to its row, and whether that row has it."""
+    own = F.col(key).cast("bigint")
+    packed = staged(wanted.select(own.alias("_id")).groupBy(F.shiftright("_id", 6).alias("_id_word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(_id & 63)))").alias("_id_bits")), "packed-ids")
+    has_bit = F.getbit("_id_bits", own.bitwiseAND(63).cast("int")) == 1
+    return packed, F.shiftright(own, 6).eqNullSafe(F.col("_id_word")), own.isNull() | has_bit
+
+
 def only_ids(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows whose integer ``key`` is also in ``wanted``; null matches null.
 
     The ids wanted are stored first, 64 to a row.  So Spark knows how large they
     really are and broadcasts them while they are small: rows with long texts
     then stay where they lie.  Larger tables of ids are joined by a shuffle."""
-    own = F.col(key).cast("bigint")
-    packed = staged(wanted.select(own.alias("_id")).groupBy(F.shiftright("_id", 6).alias("_id_word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(_id & 63)))").alias("_id_bits")), "packed-ids")
-    has_bit = F.getbit("_id_bits", own.bitwiseAND(63).cast("int")) == 1
-    return rows.join(packed, F.shiftright(own, 6).eqNullSafe(F.col("_id_word")) & (own.isNull() | has_bit), "left_semi")
+    packed, same_row, has_id = _match_ids(key, wanted)
+    return rows.join(packed, same_row & has_id, "left_semi")
+
+
+def mark_ids(rows: DataFrame, key: str, wanted: DataFrame, mark: str) -> DataFrame:
+    """All rows, with a column ``mark`` that tells which :func:`only_ids` would keep."""
+    packed, same_row, has_id = _match_ids(key, wanted)
+    return rows.join(packed, same_row, "left").select(*rows.columns, (F.col("_id_bits").isNotNull() & has_id).alias(mark))
 
 
 def likely_members(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ import io
 import os
 import random
 import struct
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from sharetally.llm import components, hamming_search, quality, sharding, toxicity, warc
+from sharetally.llm import components, hamming_search, quality, sharding, toxicity, warc, word_model
 from sharetally.session import fresh_dir
 
 SYLLABLES = ["an", "er", "tion", "ing", "ha", "re", "st", "ou", "the", "en"]
@@ -50,6 +51,61 @@ def test_quality_leaves_long_texts_little_margin(spark):
     assert found[2].threshold < 1.01 * usual
 
 
+def ordered_text(rng, words, count):
+    """Each word is followed by one of three."""
+    at, found = rng.randrange(len(words)), []
+    for _ in range(count):
+        found.append(words[at])
+        at = (at * 7 + rng.randrange(3)) % len(words)
+    return found
+
+
+def test_quality_tells_the_order_of_words(spark):
+    """All words begin and end alike, so a text's spelling is the same in any order."""
+    rng = random.Random(8)
+    words = ["re" + "".join(rng.choice("abcdefgh") for _ in range(4)) + "ten" for _ in range(60)]
+    texts = [ordered_text(rng, words, 120) for _ in range(120)]
+    rows = [(i, " ".join(text), "en") for i, text in enumerate(texts)]
+    rows += [(1000 + i, " ".join(rng.sample(text, len(text))), "en") for i, text in enumerate(texts[:20])]
+    found = quality.judge(documents(spark, rows), spark.createDataFrame([(i,) for i in range(90)], "doc_id bigint")).collect()
+    kept = {r.doc_id for r in found if r.keep}
+    assert not kept & set(range(1000, 1020)) and len(kept) >= 117
+
+
+def test_word_surprise_against_plain_counts(spark):
+    rng = random.Random(9)
+    words = ["ab", "Cd", "é", "x1", "long" * 12, "the", "of"]
+    texts = [", ".join(ordered_text(rng, words, rng.randrange(1, 30))) for _ in range(30)] + ["ab unheard of", "", None, "once ab ab"]
+    rows = [(i, text, "en", i % 3 != 1) for i, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, trusted boolean").repartition(3)
+    trusted = table.where("trusted")
+    vocabulary = word_model.learn_vocabulary(trusted)
+    chances = word_model.continuations(trusted, vocabulary)
+    found = {r.doc_id: r for r in quality.score(table, quality.train(trusted), vocabulary, chances).collect()}
+
+    def number(word):
+        return int(word_model.number_pairs([word.encode()], vocabulary)[0][0]) & 0xFFFF
+
+    assert sorted(map(number, words)) == list(range(1, 8)) and number("unheard") == word_model.RARE and vocabulary.rare == 3
+    edge = word_model.EDGE
+    runs = [[edge, *map(number, (text or "").replace(",", "").split()), edge] for text in texts]
+    pairs = [Counter(zip(run, run[1:])) for run in runs]
+    follows = Counter(w for _, w in set().union(*(p for p, row in zip(pairs, rows) if row[3])))
+    lower = {w: (follows[w] + 1) / (follows.total() + 9) for w in [*range(8), edge]}
+    everything = sum((p for p, row in zip(pairs, rows) if row[3]), Counter())
+    for i, own in enumerate(pairs):
+        others = everything - own if rows[i][3] else everything
+        expected = runs[i].count(word_model.RARE) * np.log(3)
+        for (u, w), n in own.items():
+            shard = [c for (first, _), c in everything.items() if first % word_model.SHARDS == u % word_model.SHARDS]
+            once, twice = (max(shard.count(k), 1) for k in (1, 2))
+            discount = once / (once + 2 * twice)
+            after = [c for (first, _), c in others.items() if first == u]
+            chance = (max(others[u, w] - discount, 0) + discount * len(after) * lower[w]) / sum(after) if after else lower[w]
+            expected -= n * np.log(chance)
+        assert found[i].word_surprise == pytest.approx(expected, rel=1e-5) and found[i].words == len(runs[i]) - 1
+
+
 def test_quality_without_trusted_text_keeps_all(spark):
     none = spark.createDataFrame([], "doc_id bigint")
     assert all(r.keep for r in quality.judge(documents(spark, [(1, "a b", "en"), (2, None, None)]), none).collect())
