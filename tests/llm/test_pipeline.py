@@ -59,3 +59,19 @@ def test_no_documents(spark, stored, tmp_path):
     spark.read.parquet(stored + "/documents.parquet").limit(0).write.parquet(folder + "/documents.parquet")
     os.symlink(stored + "/labels.parquet", folder + "/labels.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_words_in_senseless_order_are_dropped(spark, tmp_path):
+    """All words begin and end alike, so a text's spelling is the same in any order."""
+    rng = random.Random(12)
+    words = ["re" + "".join(rng.choice("abcdefgh") for _ in range(4)) + "ten" for _ in range(60)]
+    texts = []
+    for _ in range(100):
+        run = [rng.randrange(60)]
+        while len(run) < 120:
+            run.append((run[-1] * 7 + rng.randrange(3)) % 60)  # one of three words follows
+        texts.append([words[i] for i in run])
+    rows = [(i, " ".join(text), "en") for i, text in enumerate(texts)] + [(200 + i, " ".join(rng.sample(texts[i], 120)), "en") for i in range(10)]
+    spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = ids(corpus_pipeline.keep_good_text(spark, spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), str(tmp_path)))
+    assert kept <= set(range(100)) and len(kept) >= 98
