bookmark_history_job: merge the fetches of a bookmark before moving them

Symptom: The job shuffled about three times as much as it read: every bookmark of every fetch was moved to be joined with its record, then moved again to be merged with its other fetches.
Evidence: On ten times the sf0.1 log (0.13 GB) the join's exchange wrote 305 of the 404 MB shuffled, for 3.5 million rows that end as 182 thousand bookmarks.
Fix: Fetches of a bookmark are merged where they are read, then between tasks. Only each bookmark's last record is looked up, by a merge join, to find when it was withdrawn.
Effect: at 1 GB of input CPU 1343 -> 1092 s, shuffle 4.70 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 65 -> 60 s, peak JVM execution memory of a task 437 -> 805 MB; at 6 GB of input CPU 6479 -> 4670 s, shuffle 32.11 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 7.17 GB, longest task 63 -> 52 s, peak JVM execution memory of a task 639 -> 805 MB; with hot keys, at 1 GB of input CPU 1262 -> 1177 s, shuffle 4.70 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 54 -> 61 s, peak JVM execution memory of a task 437 -> 805 MB.

@@ -119,10 +119,14 @@ def bookmark_history(responses: DataFrame) -> DataFrame:
         routing.time_of_bookmark(F.col("b")).alias("timestamp"),
         F.try_variant_get("b", "$.tags", "array<string>").alias("tags")).checkpoint()  # an empty list gives one row
     after = F.lead("fetched_at").over(Window.partitionBy("url").orderBy("fetched_at", "seq"))
-    records = rows.select("url", "fetched_at", "seq").distinct().withColumn("after", after).select("seq", "after")
-    last = F.max_by(F.struct("comment", "tags", "fetched_at", "after"), F.struct("fetched_at", "seq", -F.col("ordinal")))
+    records = rows.select("url", "fetched_at", "seq").distinct().withColumn("after", after)
+    last = F.max_by(F.struct("comment", "tags", "fetched_at", "seq"), F.struct("fetched_at", "seq", -F.col("ordinal")))
+    found = rows.where("ordinal IS NOT NULL AND seq IS NOT NULL").groupBy("url", "user", "timestamp").agg(
+        F.min("fetched_at").alias("first_seen"), last.alias("last"))
+    # only the last record of each bookmark is looked up, so the many fetches of a bookmark are moved as one row for each task;
     # merged, as Spark takes the rows for much smaller than they are and would broadcast them
-    return rows.where("ordinal IS NOT NULL").join(records.hint("merge"), "seq").groupBy("url", "user", "timestamp").agg(
-        F.min("fetched_at").alias("first_seen"), last.alias("last")).select(
-        "url", "user", "timestamp", "last.comment", "last.tags", "first_seen", F.col("last.fetched_at").alias("last_seen"),
-        F.col("last.after").alias("withdrawn_at"))
+    same_record = ((F.col("b.last.seq") == F.col("r.seq")) & (F.col("b.url") == F.col("r.url"))
+                   & F.col("b.last.fetched_at").eqNullSafe(F.col("r.fetched_at")))
+    return found.alias("b").join(records.alias("r").hint("merge"), same_record).select(
+        "b.url", "user", "timestamp", "last.comment", "last.tags", "first_seen", F.col("last.fetched_at").alias("last_seen"),
+        F.col("after").alias("withdrawn_at"))

@@ -34,6 +34,11 @@ def test_bookmark_history_broadcasts_no_bookmarks(spark, tmp_path):
     assert "BroadcastHashJoin" not in _plan(history.bookmark_history(_stored(spark, tmp_path, [(1, "hatena", URL, BOOKMARKS)])))
 
 
+def test_fetches_of_a_bookmark_are_merged_before_they_are_joined(spark, tmp_path):
+    plan = _plan(history.bookmark_history(_stored(spark, tmp_path, [(1, "hatena", URL, BOOKMARKS)])))
+    assert plan.index("SortMergeJoin") < plan.index("max_by")  # what runs first stands last
+
+
 def test_refreshed_lists_are_not_broadcast(spark):
     table = spark.createDataFrame([(1, "x")], "seq bigint, value string")
     assert "BroadcastHashJoin" not in _plan(engagement._with_lists(table.select("seq"), {"row": table, "star": table}))

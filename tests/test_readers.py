@@ -78,6 +78,18 @@ def test_bookmarks_through_all_fetches(spark):
     assert {(*r[:4], tuple(r.tags), *r[5:]) for r in found} == expected and len(found) == len(expected)
 
 
+def test_bookmarks_without_a_fetch_time_or_with_a_repeated_one(spark):
+    def record(seq, at, *users):
+        marks = [{"user": user, "comment": str(seq), "timestamp": "2020/01/02 03:04", "tags": []} for user in users]
+        return (seq, "hatena", "u", at, "k", body({"eid": "1", "count": "1", "requested_url": "u", "bookmarks": marks}))
+
+    later = START + dt.timedelta(hours=1)
+    rows = [record(1, None, "ana"), record(2, START, "ben", "cleo"), record(3, START, "cleo"), record(4, later), record(4, later)]
+    found = history.bookmark_history(spark.createDataFrame(rows, RESPONSE_SCHEMA)).collect()
+    assert {(r.user, r.comment, r.first_seen, r.last_seen, r.withdrawn_at) for r in found} == {
+        ("ana", "1", None, None, START), ("ben", "2", START, START, START), ("cleo", "3", START, START, later)} and len(found) == 3
+
+
 def test_related_articles_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(readers, "PAIRED_AT_ONCE", 4)
     rng = random.Random(4)
