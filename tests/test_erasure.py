@@ -1,11 +1,15 @@
 """Removing people from stored bodies.  All people and bodies are made up for the test."""
 
 import json
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from sharetally.operators import erasure
+from sharetally.plans import erasure as plan
 from sharetally.plans.erasure import erase_users_job
+from sharetally.session import work_root
 from sharetally.sources.tables import read_table
 
 from response_logs import responses_df
@@ -56,6 +60,26 @@ def test_only_the_people_named_go(spark, tmp_path):
     assert written.exceptAll(read_table(spark, third, "responses")).count() == 0
 
 
+def test_the_log_is_edited_once_and_stored_once(spark, tmp_path, monkeypatch):
+    edits = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(seq):
+        edits.add(1)
+        return seq
+
+    monkeypatch.setattr(plan, "erase_users", lambda log, users: erasure.erase_users(log, users).withColumn("seq", counted("seq")))
+    log = responses_df(spark, [(i, "hatena", "u", {"bookmarks": [{"user": "mika"}] * (i % 2)}) for i in range(20)])
+    log = log.unionByName(log.where("seq = 1").withColumn("body", F.lit(None).cast("string")))
+    log.write.parquet(str(tmp_path / "old/responses.parquet"))
+    root, kept = work_root(spark), spark.sparkContext._jsc.getPersistentRDDs
+    before = (sorted(os.listdir(root)) if os.path.isdir(root) else [], len(kept()))
+    assert erase_users_job(spark, str(tmp_path / "old"), str(tmp_path / "new"), USERS).count() == 10
+    assert read_table(spark, str(tmp_path / "new"), "responses").where("body IS NULL").count() == 1
+    assert edits.value == 21
+    assert before == (sorted(os.listdir(root)) if os.path.isdir(root) else [], len(kept()))
+
+
 def test_empty_log_and_empty_names(spark):
     log = responses_df(spark, [(1, "hatena", "u", "{}")])
     assert erasure.erase_users(log.limit(0), USERS).count() == 0
